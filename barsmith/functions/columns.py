@@ -37,7 +37,7 @@ def whole_partition(key: str = "symbol", order: str = "date") -> WindowSpec:
 
 def is_iso_date(text: Column) -> Column:
     """True when ``text`` is a real calendar date written yyyy-MM-dd."""
-    return F.coalesce(text.rlike(ISO_DATE) & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def is_plain_decimal(text: Column) -> Column:

@@ -72,7 +72,7 @@ def classify_responses(validated: DataFrame, days: int = 90) -> DataFrame:
     bad_date = F.exists(F.map_keys(series), lambda k: ~is_iso_date(k))
     missing_recent = F.exists(
         F.map_entries(series),
-        lambda e: in_lookback(F.try_to_date(e["key"], F.lit("yyyy-MM-dd")), F.col("fetched_at"), days)
+        lambda e: in_lookback(F.try_to_date(e["key"], "yyyy-MM-dd"), F.col("fetched_at"), days)
         & (F.size(_missing_fields(e["value"])) > 0),
     )
     reason = (
@@ -190,6 +190,33 @@ def pick_winners(coerced: DataFrame, keys: tuple[str, ...] = ("symbol", "date"))
     return best.select(*keys, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
 
 
+def daily_best(coerced: DataFrame) -> DataFrame:
+    """Per run day and key: the day's best record and whether the day's run
+    holds any record that cannot be stored for that key.
+
+    Partial aggregation collapses repeated polls of one key on the map side.
+    Both the failed runs and the winners are read from this one aggregate,
+    so its shuffle is planned once and reused.
+    """
+    order = F.struct("fetched_at", "payload_id", "pos", *BAR_FIELDS)
+    return coerced.groupBy(F.to_date("fetched_at").alias("run_date"), "symbol", "date").agg(
+        F.max(order).alias("w"), F.max("is_bad").alias("any_bad")
+    )
+
+
+def failed_days(daily: DataFrame) -> DataFrame:
+    """Run dates with a value that cannot be stored; one row per day at most."""
+    return daily.filter(F.col("any_bad")).select("run_date").distinct()
+
+
+def winners_from_daily(daily: DataFrame, keys: tuple[str, ...] = ("symbol", "date")) -> DataFrame:
+    """Per key, the greatest (fetched_at, payload_id, pos) among runs that did
+    not fail. The failed days are one row per calendar day and broadcast."""
+    kept = daily.join(F.broadcast(failed_days(daily)), "run_date", "left_anti")
+    best = kept.groupBy(*keys).agg(F.max("w").alias("w"))
+    return best.select(*keys, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """Concatenate record batches by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), feeds)
@@ -199,12 +226,29 @@ def response_entries(classified: DataFrame) -> DataFrame:
     """One row per series entry of every response, and one row with NULL
     ``pos`` for a response without entries. Each row carries the response's
     envelope and ``reason``; the body is not kept. Response-level rows are
-    those with ``pos`` NULL or 0, so no grouping is needed to get them back."""
-    exploded = classified.select(
-        *ENVELOPE,
-        "reason",
-        F.posexplode_outer(F.when(F.col("reason").isNull() | F.col("reason").isin("bad_date", "missing_field"), F.col("series"))).alias("pos", "date_key", "entry"),
+    those with ``pos`` NULL or 0, so no grouping is needed to get them back.
+
+    ``reason`` travels inside the generated rows, so later filters on it stay
+    above the generator instead of being pushed below it, where they would
+    parse the body a second time.
+    """
+    series = F.when(F.col("reason").isNull() | F.col("reason").isin("bad_date", "missing_field"), F.col("series"))
+    entry_rows = F.transform(
+        F.map_entries(series),
+        lambda e, i: F.struct(
+            F.col("reason").alias("reason"), i.alias("pos"), e["key"].alias("date_key"), e["value"].alias("entry")
+        ),
+    )
+    no_entry = F.array(
+        F.struct(
+            F.col("reason").alias("reason"),
+            F.lit(None).cast("int").alias("pos"),
+            F.lit(None).cast("string").alias("date_key"),
+            F.lit(None).cast("map<string,string>").alias("entry"),
+        )
     )
+    rows = F.when(F.coalesce(F.size(series), F.lit(0)) > 0, entry_rows).otherwise(no_entry)
+    exploded = classified.select(*ENVELOPE, F.inline(rows))
     return exploded.select(
         *ENVELOPE,
         "reason",

@@ -50,9 +50,10 @@ def ingest_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, per
     records = ing.accepted_records(entries)
     lookback = ing.lookback_filter(records, days)
     coerced = ing.coerce_bars(lookback, price_scale)
-    failed = ing.failed_runs(coerced)
+    daily = ing.daily_best(coerced)
+    failed = ing.failed_days(daily)
     offending = ing.offending_values(lookback, price_scale).dropDuplicates(["payload_id", "pos", "field"])
-    winners = ing.pick_winners(ing.drop_failed_runs(coerced.filter(~F.col("is_bad")), failed))
+    winners = ing.winners_from_daily(daily)
     return IngestFrames(entries, responses, rejects, records, lookback, coerced, failed, offending, winners)
 
 

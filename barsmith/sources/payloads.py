@@ -17,12 +17,17 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUOTE_PAYLOADS).parquet(path)
 
 
-def read_payload_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Open landed responses as an unbounded stream of files.
+def read_payload_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, file_pattern: str | None = None
+) -> DataFrame:
+    """Open a landing folder as an unbounded stream of response files.
 
     Files are picked up oldest first, so the stream follows landing order.
+    ``file_pattern`` restricts the stream to matching file names.
     """
     reader = spark.readStream.schema(QUOTE_PAYLOADS).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(path)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return reader.parquet(folder)
