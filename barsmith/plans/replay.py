@@ -73,13 +73,26 @@ def daily_winners(records: DataFrame) -> DataFrame:
     return ing.pick_winners(good, ("run_date", "symbol", "date"))
 
 
-def completed_batches(spark: SparkSession, root: str) -> list[dt.date]:
-    """First days of the batches whose done marker is written."""
+def _markers(spark: SparkSession, root: str) -> dict[dt.date, list[dt.date]]:
+    """Finished batches (by first day) and the run days each one covers."""
     path = f"{root}/done"
     if not path_exists(spark, path):
-        return []
-    fs_batches = [r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()]
-    return sorted(b for b in fs_batches if path_exists(spark, f"{path}/batch={b.isoformat()}/_SUCCESS"))
+        return {}
+    rows = spark.read.parquet(path).select("batch", "run_date").collect()
+    out: dict[dt.date, list[dt.date]] = {}
+    for r in rows:
+        out.setdefault(r["batch"], []).append(r["run_date"])
+    return {b: sorted(days) for b, days in out.items() if path_exists(spark, f"{path}/batch={b.isoformat()}/_SUCCESS")}
+
+
+def completed_batches(spark: SparkSession, root: str) -> list[dt.date]:
+    """First days of the batches whose done marker is written."""
+    return sorted(_markers(spark, root))
+
+
+def completed_days(spark: SparkSession, root: str) -> set[dt.date]:
+    """Run days covered by a finished batch."""
+    return {d for days in _markers(spark, root).values() for d in days}
 
 
 def _logged(spark: SparkSession, root: str, table: str, schema: T.StructType, batches: list[dt.date]) -> DataFrame:
@@ -198,12 +211,17 @@ def replay_daily_runs(
     records = archive_records(payloads, root)
     winners = daily_winners(records)
     done = completed_batches(spark, root)
+    finished = completed_days(spark, root)
     day = first_day
     while day <= last_day:
-        days = [day + dt.timedelta(days=i) for i in range(days_per_commit) if day + dt.timedelta(days=i) <= last_day]
-        if day not in done:
-            run_batch(spark, root, days, winners, start_bars, start_history, done)
-            done = done + [day]
+        if day in finished:
+            day += dt.timedelta(days=1)
+            continue
+        days = [day]
+        while len(days) < days_per_commit and days[-1] < last_day and days[-1] + dt.timedelta(days=1) not in finished:
+            days.append(days[-1] + dt.timedelta(days=1))
+        run_batch(spark, root, days, winners, start_bars, start_history, done)
+        done = done + [day]
         day = days[-1] + dt.timedelta(days=1)
     return history_after(start_history, _logged(spark, root, "history_log", HISTORY_LOG, done))
 
