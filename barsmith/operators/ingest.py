@@ -39,6 +39,21 @@ def _missing_fields(entry: Column) -> Column:
     return F.filter(F.array(*[F.lit(k) for k in FIELD_KEYS]), lambda k: ~F.map_contains_key(entry, k))
 
 
+def spread_for_parse(payloads: DataFrame) -> DataFrame:
+    """Spread the responses over the session's cores before parsing when
+    the scan yields fewer splits than that (a few large landing files).
+
+    Parsing the bodies is the costly step of the ingest. A landing folder of
+    many files already gives one task per split, and then nothing moves;
+    otherwise the rows are hash-partitioned on ``payload_id``, which keeps
+    copies of a response together and stays deterministic on retry.
+    """
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < target:
+        return payloads.repartition(target, "payload_id")
+    return payloads
+
+
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each body once and classify the response.
 

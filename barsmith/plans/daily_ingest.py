@@ -41,7 +41,7 @@ class IngestFrames:
 
 def ingest_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, persist: bool = False) -> IngestFrames:
     """Build the ingest plan for a set of landed responses."""
-    classified = ing.classify_responses(ing.validate_payloads(payloads), days)
+    classified = ing.classify_responses(ing.validate_payloads(ing.spread_for_parse(payloads)), days)
     entries = ing.response_entries(classified)
     if persist:
         entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
@@ -130,7 +130,7 @@ def _frames(spark: SparkSession, data_dir: str, price_scale: int = 0, through: d
 
 def run_validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed response classified as usable or not, with why."""
-    v = ing.validate_payloads(load(spark, data_dir, "quote_payloads"))
+    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads")))
     return v.select("payload_id", "symbol", "fetched_at", "status_code", "is_valid", "reason").dropDuplicates(["payload_id"])
 
 
@@ -141,7 +141,7 @@ def run_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text record per dated entry of every valid response."""
-    v = ing.validate_payloads(load(spark, data_dir, "quote_payloads")).dropDuplicates(["payload_id"])
+    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads"))).dropDuplicates(["payload_id"])
     return ing.flatten_daily_series(v)
 
 

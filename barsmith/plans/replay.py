@@ -1,24 +1,27 @@
 """Replay archived daily runs, with type-2 history keyed by (symbol, date).
 
-The archive is parsed once: the typed lookback records of accepted
-responses are written as a table partitioned by run date. Run days are then
-applied in order, a batch of consecutive days per commit. For every day the
-commit writes two logs, partitioned by run date:
+The archive is parsed once into each run day's winning bars (the greatest
+(fetched_at, payload_id, pos) per key among that day's responses, nothing
+from a failed run), written as a table partitioned by run date. Run days are
+then applied in order, a batch of consecutive days per commit. A commit is
+one write of the batch's run log, partitioned by run date, holding for every
+day of the batch:
 
-* ``market_log``: the day's winning bars (the upsert's replacements);
-* ``history_log``: the new versions the day's staged bars need.
+* ``bar`` rows: the day's winning bars, which the upsert puts in the table;
+* ``version`` rows: the new versions the day's staged bars need;
+* one ``done`` row, so that a day without bars still counts as finished.
 
 Within a batch the days are applied set-wise instead of one job per day: per
 (symbol, date) the batch's deliveries form a short event sequence (one event
 per run day at most), and a window over that sequence compares each event
 with the value before it, which is exactly the open version a day-by-day
-apply would compare against. On the very first day every staged bar takes
-part, so bars the history lost are inserted. The table after any day is the
-given table with the latest logged bar per key applied; the history is the
-given history plus the logged versions, each closed by the next version of
-its key. A batch counts once its ``done`` marker is written, so a stopped
-replay resumes after the last finished batch and a half-written batch is
-simply written again.
+apply compares against. On the very first day every staged bar takes part,
+so bars the history lost are inserted. The table after any day is the given
+table with the latest logged bar per key applied; the history is the given
+history plus the logged versions, each closed by the next version of its
+key. A batch counts once its log is committed (``_SUCCESS``), so a stopped
+replay resumes at the first unfinished day and a half-written batch is
+written again.
 """
 
 from __future__ import annotations
@@ -43,77 +46,87 @@ from barsmith.sources.tables import path_exists, with_schema
 KEYS = ["symbol", "date"]
 FIRST_RUN_DAY = dt.date(2026, 10, 1)
 LAST_RUN_DAY = dt.date(2026, 12, 31)
-DAYS_PER_COMMIT = 7
+DAYS_PER_COMMIT = 31
 
-MARKET_LOG = T.StructType(MARKET_DATA.fields + [T.StructField("run_date", T.DateType())])
-HISTORY_LOG = T.StructType(BAR_HISTORY.fields + [T.StructField("run_date", T.DateType())])
+DAILY_WINNERS = T.StructType(MARKET_DATA.fields + [T.StructField("run_date", T.DateType())])
+RUN_LOG = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + MARKET_DATA.fields
+    + [f for f in BAR_HISTORY.fields if f.name not in ("symbol", "date", "volume")]
+    + [T.StructField("run_date", T.DateType())]
+)
 
 
-def archive_records(payloads: DataFrame, root: str) -> DataFrame:
-    """Parse the archive once into typed lookback records by run date."""
-    spark = payloads.sparkSession
-    path = f"{root}/records"
-    if not path_exists(spark, path + "/_SUCCESS"):
-        coerced = ingest_frames(payloads).coerced.dropDuplicates(["payload_id", "pos"])
-        by_day = coerced.withColumn("run_date", F.to_date("fetched_at"))
-        _by_day(by_day).write.mode("overwrite").partitionBy("run_date").parquet(path)
-    return spark.read.parquet(path)
+def _rebalance_by_day(df: DataFrame) -> DataFrame:
+    """Group rows by run date before a write partitioned by it; adaptive
+    execution splits a run date that is too large for one task."""
+    return df.hint("rebalance", "run_date")
 
 
-def _by_day(df: DataFrame) -> DataFrame:
-    """Range-partition on run date before a write partitioned by it: each task
-    writes a few days' folders, and a large day is still split across tasks."""
-    return df.repartitionByRange("run_date")
+def daily_winners(payloads: DataFrame) -> DataFrame:
+    """Per run day and key, the winning bar of that day's run; failed runs
+    give nothing."""
+    daily = ing.daily_best(ingest_frames(payloads).coerced)
+    kept = daily.join(F.broadcast(ing.failed_days(daily)), "run_date", "left_anti")
+    return kept.select("run_date", *KEYS, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
 
 
-def daily_winners(records: DataFrame) -> DataFrame:
-    """Per run day and key, the winning bar of that day's non-failed run."""
-    failed = ing.failed_runs(records)
-    good = ing.drop_failed_runs(records.filter(~F.col("is_bad")), failed)
-    return ing.pick_winners(good, ("run_date", "symbol", "date"))
+def archive_winners(payloads: DataFrame, root: str) -> DataFrame:
+    """Parse the archive once into daily winners, partitioned by run date."""
+    spark = payloads.sparkSession
+    path = f"{root}/daily_winners"
+    if not path_exists(spark, path + "/_SUCCESS"):
+        out = _rebalance_by_day(daily_winners(payloads).select(*DAILY_WINNERS.fieldNames()))
+        out.write.mode("overwrite").partitionBy("run_date").parquet(path)
+    return spark.read.schema(DAILY_WINNERS).parquet(path)
 
 
-def _markers(spark: SparkSession, root: str) -> dict[dt.date, list[dt.date]]:
-    """Finished batches (by first day) and the run days each one covers."""
-    path = f"{root}/done"
+def _batch_dirs(spark: SparkSession, root: str) -> list[str]:
+    path = f"{root}/run_log"
     if not path_exists(spark, path):
-        return {}
-    rows = spark.read.parquet(path).select("batch", "run_date").collect()
-    out: dict[dt.date, list[dt.date]] = {}
-    for r in rows:
-        out.setdefault(r["batch"], []).append(r["run_date"])
-    return {b: sorted(days) for b, days in out.items() if path_exists(spark, f"{path}/batch={b.isoformat()}/_SUCCESS")}
+        return []
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fsys = fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fsys.listStatus(fs)]
+    return sorted(
+        f"{path}/{n}" for n in names if n.startswith("batch=") and path_exists(spark, f"{path}/{n}/_SUCCESS")
+    )
 
 
-def completed_batches(spark: SparkSession, root: str) -> list[dt.date]:
-    """First days of the batches whose done marker is written."""
-    return sorted(_markers(spark, root))
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed batch's log rows."""
+    dirs = _batch_dirs(spark, root)
+    if not dirs:
+        return spark.createDataFrame([], RUN_LOG)
+    return spark.read.schema(RUN_LOG).option("basePath", f"{root}/run_log").parquet(*dirs).select(*RUN_LOG.fieldNames())
 
 
 def completed_days(spark: SparkSession, root: str) -> set[dt.date]:
-    """Run days covered by a finished batch."""
-    return {d for days in _markers(spark, root).values() for d in days}
+    """Run days of the committed batches (a handful of rows per day)."""
+    done = run_log(spark, root).filter(F.col("kind") == "done").select("run_date").distinct()
+    return {r["run_date"] for r in done.collect()}
+
 
+def market_log(log: DataFrame) -> DataFrame:
+    return log.filter(F.col("kind") == "bar").select(*MARKET_DATA.fieldNames(), "run_date")
 
-def _logged(spark: SparkSession, root: str, table: str, schema: T.StructType, batches: list[dt.date]) -> DataFrame:
-    if not batches:
-        return spark.createDataFrame([], schema)
-    paths = [f"{root}/{table}/batch={b.isoformat()}" for b in batches]
-    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*paths).select(*schema.fieldNames())
 
+def history_log(log: DataFrame) -> DataFrame:
+    return log.filter(F.col("kind") == "version").select(*BAR_HISTORY.fieldNames())
 
-def current_bars(start: DataFrame, market_log: DataFrame) -> DataFrame:
+
+def current_bars(start: DataFrame, bars_log: DataFrame) -> DataFrame:
     """The table after all logged runs: the latest logged bar per key wins."""
-    latest = market_log.groupBy(*KEYS).agg(F.max(F.struct("run_date", *BAR_FIELDS)).alias("w"))
+    latest = bars_log.groupBy(*KEYS).agg(F.max(F.struct("run_date", *BAR_FIELDS)).alias("w"))
     latest = latest.select(*KEYS, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
     return upsert_bars(start, latest)
 
 
-def history_after(history: DataFrame, history_log: DataFrame) -> DataFrame:
+def history_after(history: DataFrame, versions_log: DataFrame) -> DataFrame:
     """The given history plus the logged versions, each open version closed
     by the next version of its key."""
     cols = BAR_HISTORY.fieldNames()
-    logged = history_log.select(*cols)
+    logged = versions_log.select(*cols)
     starts = logged.select(*KEYS, "valid_from").distinct()
     nxt = starts.withColumn("_next", F.lead("valid_from").over(Window.partitionBy(*KEYS).orderBy("valid_from")))
     first_logged = starts.groupBy(*KEYS).agg(F.min("valid_from").alias("_first"))
@@ -130,7 +143,7 @@ def history_after(history: DataFrame, history_log: DataFrame) -> DataFrame:
 def batch_versions(events: DataFrame, open_before: DataFrame) -> DataFrame:
     """New versions for a batch of per-key staged events.
 
-    ``events`` holds (symbol, date, run_date, staged values), one per key and
+    ``events`` holds (run_date, symbol, date, staged values), one per key and
     day. The first event of a key is compared with the key's open version
     before the batch; each later one with the event before it.
     """
@@ -168,32 +181,31 @@ def run_batch(
     winners: DataFrame,
     start_bars: DataFrame,
     start_history: DataFrame,
-    done: list[dt.date],
+    first: bool,
 ) -> None:
-    """Apply a batch of consecutive run days and commit it."""
-    first_day, last_day = days[0], days[-1]
-    tag = first_day.isoformat()
-    in_batch = winners.filter(F.col("run_date").between(F.lit(first_day), F.lit(last_day)))
-    market_log = _logged(spark, root, "market_log", MARKET_LOG, done)
-    history_log = _logged(spark, root, "history_log", HISTORY_LOG, done)
-    day_events = in_batch.select(
-        "run_date", "symbol", "date", *[F.col(c).cast("double").alias(f"{c}_price") for c in BAR_FIELDS[:4]], "volume"
+    """Apply a batch of consecutive run days and commit its log."""
+    in_batch = winners.filter(F.col("run_date").isin(days))
+    log = run_log(spark, root)
+    events = in_batch.select(
+        "run_date", *KEYS, *[F.col(c).cast("double").alias(f"{c}_price") for c in BAR_FIELDS[:4]], "volume"
     )
-    if not done:
+    if first:
         # The first day also versions every stored bar the day did not deliver.
-        state = stage_bars(current_bars(start_bars, market_log))
-        untouched = state.join(day_events.filter(F.col("run_date") == F.lit(first_day)).select(*KEYS), KEYS, "left_anti")
-        day_events = day_events.unionByName(untouched.withColumn("run_date", F.lit(first_day)))
-    open_before = hist.open_versions(history_after(start_history, history_log))
-    versions = batch_versions(day_events, open_before)
-    _by_day(in_batch.select(*MARKET_LOG.fieldNames())).write.mode("overwrite").partitionBy("run_date").parquet(
-        f"{root}/market_log/batch={tag}"
-    )
-    _by_day(with_schema(versions, HISTORY_LOG)).write.mode("overwrite").partitionBy("run_date").parquet(
-        f"{root}/history_log/batch={tag}"
+        state = stage_bars(current_bars(start_bars, market_log(log)))
+        untouched = state.join(events.filter(F.col("run_date") == F.lit(days[0])).select(*KEYS), KEYS, "left_anti")
+        events = events.unionByName(untouched.withColumn("run_date", F.lit(days[0])))
+    open_before = hist.open_versions(history_after(start_history, history_log(log)))
+    versions = batch_versions(events, open_before)
+    bar_rows = in_batch.select(F.lit("bar").alias("kind"), *MARKET_DATA.fieldNames(), "run_date")
+    version_rows = versions.select(
+        F.lit("version").alias("kind"),
+        *BAR_HISTORY.fieldNames(),
+        "run_date",
     )
-    marker = spark.createDataFrame([(d,) for d in days], "run_date date")
-    marker.write.mode("overwrite").parquet(f"{root}/done/batch={tag}")
+    done_rows = spark.createDataFrame([("done", d) for d in days], "kind string, run_date date")
+    rows = bar_rows.unionByName(version_rows, allowMissingColumns=True).unionByName(done_rows, allowMissingColumns=True)
+    out = _rebalance_by_day(with_schema(rows, RUN_LOG))
+    out.write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/run_log/batch={days[0].isoformat()}")
 
 
 def replay_daily_runs(
@@ -205,13 +217,12 @@ def replay_daily_runs(
     last_day: dt.date = LAST_RUN_DAY,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
-    """Replay every run day in order, resuming after the last finished batch,
+    """Replay every run day in order, resuming at the first unfinished day,
     and return the final history."""
     spark = payloads.sparkSession
-    records = archive_records(payloads, root)
-    winners = daily_winners(records)
-    done = completed_batches(spark, root)
+    winners = archive_winners(payloads, root)
     finished = completed_days(spark, root)
+    first = not finished
     day = first_day
     while day <= last_day:
         if day in finished:
@@ -220,16 +231,15 @@ def replay_daily_runs(
         days = [day]
         while len(days) < days_per_commit and days[-1] < last_day and days[-1] + dt.timedelta(days=1) not in finished:
             days.append(days[-1] + dt.timedelta(days=1))
-        run_batch(spark, root, days, winners, start_bars, start_history, done)
-        done = done + [day]
+        run_batch(spark, root, days, winners, start_bars, start_history, first)
+        first = False
         day = days[-1] + dt.timedelta(days=1)
-    return history_after(start_history, _logged(spark, root, "history_log", HISTORY_LOG, done))
+    return history_after(start_history, history_log(run_log(spark, root)))
 
 
 def final_bars(spark: SparkSession, root: str, start_bars: DataFrame) -> DataFrame:
-    """The bar table after every finished batch."""
-    done = completed_batches(spark, root)
-    return with_schema(current_bars(start_bars, _logged(spark, root, "market_log", MARKET_LOG, done)), MARKET_DATA)
+    """The bar table after every finished run day."""
+    return with_schema(current_bars(start_bars, market_log(run_log(spark, root))), MARKET_DATA)
 
 
 def run_replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

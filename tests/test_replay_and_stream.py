@@ -71,10 +71,12 @@ def test_replay_matches_day_by_day(spark, scratch, folder):
 def test_replay_resumes_after_a_stop(spark, scratch):
     folder = "sf0.001"
     args = [load(spark, data_dir(folder), t) for t in ("quote_payloads", "market_data", "bar_history")]
-    R.replay_daily_runs(*args, root=scratch, last_day=dt.date(2026, 11, 10))
-    done_before = R.completed_batches(spark, scratch)
-    resumed = R.replay_daily_runs(*args, root=scratch)
-    assert R.completed_batches(spark, scratch)[: len(done_before)] == done_before
+    R.replay_daily_runs(*args, root=scratch, last_day=dt.date(2026, 11, 10), days_per_commit=7)
+    done_before = R.completed_days(spark, scratch)
+    assert max(done_before) == dt.date(2026, 11, 10)
+    resumed = R.replay_daily_runs(*args, root=scratch, days_per_commit=7)
+    done_after = R.completed_days(spark, scratch)
+    assert done_before < done_after and max(done_after) == dt.date(2026, 12, 31)
     _, want = literal_replay(folder)
     assert _history_set([r.asDict() for r in resumed.collect()]) == _history_set(want)
 
