@@ -87,6 +87,7 @@ def run_ingest(
     start: DataFrame | None = None,
     days: int = 90,
     price_scale: int = 0,
+    frames: IngestFrames | None = None,
 ) -> IngestOutcome:
     """Fold landed responses into the bar table under ``table_dir``.
 
@@ -95,10 +96,13 @@ def run_ingest(
     the offending values of failed runs are written beside it as their own
     tables. The new table is one all-or-nothing write; when no winner
     exists nothing at all is written, and a rerun on the same input writes
-    the same rows.
+    the same rows. ``frames`` may carry an already built plan of the same
+    payloads, so that callers can read further results from it; it is
+    unpersisted at the end either way.
     """
     spark = payloads.sparkSession
-    frames = ingest_frames(payloads, days, price_scale, persist=True)
+    if frames is None:
+        frames = ingest_frames(payloads, days, price_scale, persist=True)
     quarantine_dir = f"{table_dir}_rejects"
     failed_dir = f"{table_dir}_failed_runs"
     try:

@@ -77,12 +77,13 @@ def build_indicator_tables(bars: DataFrame, wh: Warehouse) -> DataFrame:
     spark = bars.sparkSession
     panel = ind.indicator_panel(stage_bars(bars)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
         for name, cols in INDICATOR_TABLES.items():
-            stored = wh.write(panel.select(*cols), name)
-            counts.append((name, stored.count()))
+            wh.write(panel.select(*cols), name)
+        # Every table holds one row per panel row; the panel is cached.
+        rows = panel.count()
     finally:
         panel.unpersist()
+    counts = [(name, rows) for name in INDICATOR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -138,12 +139,17 @@ def refresh_changed_symbols(bars: DataFrame, symbols: DataFrame, wh: Warehouse)
     symbols go through the windows.
     """
     spark = bars.sparkSession
-    keys = symbols.select("symbol").distinct()
-    fresh = indicator_tables(stage_bars(bars.join(keys, "symbol", "left_semi")))
-    for name, cols in INDICATOR_TABLES.items():
-        old = wh.read(spark, name)
-        kept = old.join(keys, "symbol", "left_anti").select(*cols)
-        wh.write(kept.unionByName(fresh[name].select(*cols)), name)
+    keys = symbols.select("symbol").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    panel = ind.indicator_panel(stage_bars(bars.join(keys, "symbol", "left_semi")))
+    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, cols in INDICATOR_TABLES.items():
+            old = wh.read(spark, name)
+            kept = old.join(keys, "symbol", "left_anti").select(*cols)
+            wh.write(kept.unionByName(panel.select(*cols)), name)
+    finally:
+        panel.unpersist()
+        keys.unpersist()
 
 
 def panel_from_tables(wh: Warehouse, spark: SparkSession) -> DataFrame:
@@ -234,12 +240,15 @@ def run_incremental_indicator_refresh(spark: SparkSession, data_dir: str) -> Dat
     before = load(spark, data_dir, "market_data")
     build_indicator_tables(before, wh)
     payloads = load(spark, data_dir, "quote_payloads")
-    frames = ingest_frames(payloads)
-    changed = changed_keys(before, frames.winners).select("symbol").distinct()
-    run_ingest(payloads, wh.path("market_data"), start=before)
-    after = wh.read(spark, "market_data") if wh.exists(spark, "market_data") else before
-    if not changed.isEmpty():
-        refresh_changed_symbols(after, changed, wh)
+    frames = ingest_frames(payloads, persist=True)
+    changed = changed_keys(before, frames.winners).select("symbol").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changed.count()
+        outcome = run_ingest(payloads, wh.path("market_data"), start=before, frames=frames)
+        if outcome.wrote and not changed.isEmpty():
+            refresh_changed_symbols(wh.read(spark, "market_data"), changed, wh)
+    finally:
+        changed.unpersist()
     return panel_from_tables(wh, spark)
 
 
