@@ -20,7 +20,7 @@ from barsmith.operators import ingest as ing
 from barsmith.operators.upsert import change_summary, upsert_bars
 from barsmith.plans.inputs import load
 from barsmith.schemas import bar_schema
-from barsmith.sources.tables import ensure_table, read_table, table_exists, with_schema, write_table
+from barsmith.sources.tables import ensure_table, load_batch, read_table, table_exists, with_schema, write_table
 from barsmith.session import work_dir
 
 
@@ -88,6 +88,7 @@ def run_ingest(
     days: int = 90,
     price_scale: int = 0,
     frames: IngestFrames | None = None,
+    strict: bool = False,
 ) -> IngestOutcome:
     """Fold landed responses into the bar table under ``table_dir``.
 
@@ -98,7 +99,9 @@ def run_ingest(
     exists nothing at all is written, and a rerun on the same input writes
     the same rows. ``frames`` may carry an already built plan of the same
     payloads, so that callers can read further results from it; it is
-    unpersisted at the end either way.
+    unpersisted at the end either way. With ``strict`` a value that cannot
+    be stored refuses the whole batch with an error instead of dropping its
+    run, and nothing is written.
     """
     spark = payloads.sparkSession
     if frames is None:
@@ -106,8 +109,17 @@ def run_ingest(
     quarantine_dir = f"{table_dir}_rejects"
     failed_dir = f"{table_dir}_failed_runs"
     try:
+        offending = frames.offending.join(F.broadcast(frames.failed), "run_date", "left_semi")
+        if strict:
+            if frames.coerced.isEmpty():
+                return IngestOutcome(table_dir, False, quarantine_dir, failed_dir)
+            current = read_table(spark, table_dir) if table_exists(spark, table_dir) else start
+            if current is None:
+                current = spark.createDataFrame([], bar_schema(price_scale))
+            load_batch(table_dir, fold_into(current, frames, price_scale), frames.coerced, offending)
+            return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
         write_table(frames.rejects, quarantine_dir)
-        write_table(frames.offending.join(F.broadcast(frames.failed), "run_date", "left_semi"), failed_dir)
+        write_table(offending, failed_dir)
         if frames.winners.isEmpty():
             return IngestOutcome(table_dir, False, quarantine_dir, failed_dir)
         if table_exists(spark, table_dir):
@@ -122,6 +134,11 @@ def run_ingest(
         frames.entries.unpersist()
 
 
+def ingest_pipeline(payloads: DataFrame, table_dir: str, start: DataFrame | None = None, **options) -> IngestOutcome:
+    """Landed responses to an updated raw bar table (see ``run_ingest``)."""
+    return run_ingest(payloads, table_dir, start=start, **options)
+
+
 # Runners over a data folder ------------------------------------------------
 
 

@@ -65,6 +65,36 @@ class Warehouse:
         return df.sparkSession.read.parquet(write_table(df, self.path(name)))
 
 
+def _snapshot(name: str, history: DataFrame | None, source: DataFrame) -> DataFrame:
+    _, values = HISTORY_TABLES[name]
+    return hist.snapshot_by_date(history, source.select("symbol", "date", *values))
+
+
+def snapshot_bars(history: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """Date-keyed history of staged bars advanced with ``staged``."""
+    return _snapshot("stock_data_snapshot", history, staged)
+
+
+def snapshot_moving_averages(history: DataFrame | None, table: DataFrame) -> DataFrame:
+    """Date-keyed history of the moving averages table."""
+    return _snapshot("moving_averages_snapshots", history, table)
+
+
+def snapshot_bollinger_bands(history: DataFrame | None, table: DataFrame) -> DataFrame:
+    """Date-keyed history of the Bollinger bands table."""
+    return _snapshot("bollinger_bands_snapshots", history, table)
+
+
+def snapshot_rsi(history: DataFrame | None, table: DataFrame) -> DataFrame:
+    """Date-keyed history of the relative strength index table."""
+    return _snapshot("rsi_calculations_snapshots", history, table)
+
+
+def snapshot_volatility(history: DataFrame | None, table: DataFrame) -> DataFrame:
+    """Date-keyed history of the volatility table."""
+    return _snapshot("volaitity_measures_snapshots", history, table)
+
+
 def indicator_tables(staged: DataFrame) -> dict[str, DataFrame]:
     """The four indicator tables as projections of one panel (lazy)."""
     panel = ind.indicator_panel(staged)

@@ -96,6 +96,13 @@ def ensure_table(spark: SparkSession, table_dir: str, schema: T.StructType = MAR
     return read_table(spark, table_dir)
 
 
+def ensure_bar_table(spark: SparkSession, table_dir: str, price_scale: int = 0) -> DataFrame:
+    """Create the typed raw bar table if absent; leave an existing one alone."""
+    from barsmith.schemas import bar_schema
+
+    return ensure_table(spark, table_dir, bar_schema(price_scale))
+
+
 def scan_bars(spark: SparkSession, path: str, schema: T.StructType = MARKET_DATA) -> DataFrame:
     """The seven raw bar columns of a Parquet path, with no filter."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -80,6 +80,13 @@ def start_stream_ingest(
     return writer.start()
 
 
+def incremental_ingest(spark: SparkSession, landing: str, root: str, start: DataFrame | None = None) -> DataFrame:
+    """Fold every delivery landed so far into the bar table and return it;
+    safe to repeat, since progress lives in the checkpoint."""
+    start_stream_ingest(spark, landing, root, start).awaitTermination()
+    return stream_table(spark, root, start)
+
+
 def stream_table(spark: SparkSession, root: str, start: DataFrame | None = None) -> DataFrame:
     """The bar table as the streaming ingest last wrote it."""
     table_dir = f"{root.rstrip('/')}/market_data"

@@ -99,3 +99,33 @@ def test_as_of_view(spark):
     assert [r["close_price"] for r in hist.as_of(h, T1).collect()] == [1.0]
     assert [r["close_price"] for r in hist.as_of(h, T2).collect()] == [2.0]
     assert hist.as_of(h, dt.date(2024, 1, 15)).count() == 0
+
+
+def test_strict_ingest_refuses_a_bad_batch(spark, scratch):
+    import pytest
+    from barsmith.plans.daily_ingest import run_ingest
+    from barsmith.schemas import QUOTE_PAYLOADS
+    from barsmith.sources.tables import table_exists
+
+    # Made-up responses for the test: one good, one with a non-numeric close.
+    good = '{"Time Series (Daily)": {"2024-11-13": {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "426.5000", "5. volume": "10"}}}'
+    bad = good.replace('"426.5000"', '"abc"')
+    when = dt.datetime(2024, 11, 14, 2, 0)
+    rows = [(1, "A", when, when, 200, good), (2, "B", when, when, 200, bad)]
+    payloads = spark.createDataFrame(rows, QUOTE_PAYLOADS)
+    with pytest.raises(ValueError):
+        run_ingest(payloads, f"{scratch}/bars", strict=True)
+    assert not table_exists(spark, f"{scratch}/bars")
+    run_ingest(payloads.filter("payload_id = 1"), f"{scratch}/bars", strict=True)
+    closes = [r["close"] for r in spark.read.parquet(f"{scratch}/bars/v000001").collect()]
+    assert closes == [Decimal(427)]
+
+
+def test_empty_batch_writes_nothing(spark, scratch):
+    from barsmith.plans.daily_ingest import run_ingest
+    from barsmith.schemas import QUOTE_PAYLOADS
+    from barsmith.sources.tables import table_exists
+
+    payloads = spark.createDataFrame([], QUOTE_PAYLOADS)
+    outcome = run_ingest(payloads, f"{scratch}/bars")
+    assert not outcome.wrote and not table_exists(spark, f"{scratch}/bars")
