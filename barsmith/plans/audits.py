@@ -74,3 +74,40 @@ def fetch_coverage(
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
         F.col("last.status_code").alias("last_status"),
     )
+
+
+def bar_coverage(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per symbol that is tracked or has bars: whether it is tracked
+    and active, how many bars it has, their first and last date, and how
+    many lack a close. Symbols match exactly. The bar side is aggregated
+    (partially, before its shuffle) to one row per symbol before the join."""
+    per_symbol = bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_if(F.col("close").isNull()).alias("null_closes"),
+    )
+    tracked = watchlist.select("symbol", F.lit(True).alias("tracked"), "active", "tracked_since")
+    joined = tracked.join(per_symbol, "symbol", "full")
+    return joined.select(
+        "symbol",
+        F.coalesce(F.col("tracked"), F.lit(False)).alias("tracked"),
+        "active",
+        "tracked_since",
+        F.coalesce(F.col("bars"), F.lit(0)).cast("bigint").alias("bars"),
+        "first_date",
+        "last_date",
+        F.coalesce(F.col("null_closes"), F.lit(0)).cast("bigint").alias("null_closes"),
+    )
+
+
+BAR_COVERAGE_SQL = """
+SELECT coalesce(w.symbol, b.symbol) AS symbol,
+       w.symbol IS NOT NULL AS tracked, w.active, w.tracked_since,
+       coalesce(b.bars, 0) AS bars, b.first_date, b.last_date, coalesce(b.null_closes, 0) AS null_closes
+FROM watchlist w
+FULL OUTER JOIN (SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
+                        count(*) FILTER (WHERE close IS NULL) AS null_closes
+                 FROM market_data GROUP BY symbol) b
+  ON w.symbol = b.symbol
+"""

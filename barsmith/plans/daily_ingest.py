@@ -161,9 +161,13 @@ def run_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text record per dated entry of every valid response."""
-    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads"))).dropDuplicates(["payload_id"])
-    return ing.flatten_daily_series(v)
+    """One text record per dated entry of every valid response.
+
+    Copies of a landed response are dropped after flattening, on the narrow
+    records keyed by (payload_id, pos), so the raw bodies never shuffle.
+    """
+    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads")))
+    return ing.flatten_daily_series(v).dropDuplicates(["payload_id", "pos"])
 
 
 def run_isolate_failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +259,10 @@ def run_market_data_as_of(spark: SparkSession, data_dir: str, run_date: dt.date
 def run_rebuild_bars_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table recovered from the landing archive alone."""
     return _ingest_to_work(spark, data_dir, "market_data_rebuilt", start=False)
+
+
+def run_bar_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: tracked or not, and the span and count of its stored bars."""
+    from barsmith.plans.audits import bar_coverage
+
+    return bar_coverage(load(spark, data_dir, "watchlist"), load(spark, data_dir, "market_data"))

@@ -3,6 +3,8 @@
 import duckdb
 import pytest
 
+from barsmith.plans import audits as A
+from barsmith.plans import daily_ingest as D
 from barsmith.plans import history_reports as H
 from barsmith.plans import indicator_reports as I
 from barsmith.plans import nightly as N
@@ -39,6 +41,7 @@ PAIRS = {
     "snapshot_rsi": (N.run_snapshot_rsi, N.SNAPSHOT_RSI_SQL),
     "snapshot_volatility": (N.run_snapshot_volatility, N.SNAPSHOT_VOLATILITY_SQL),
     "build_indicator_tables": (N.run_build_indicator_tables, N.BUILD_INDICATOR_TABLES_SQL),
+    "bar_coverage_report": (D.run_bar_coverage_report, A.BAR_COVERAGE_SQL),
 }
 
 
@@ -55,7 +58,7 @@ def _close(a, b):
 def test_report_matches_sql(spark, name, scale):
     run, sql = PAIRS[name]
     con = duckdb.connect()
-    for t in ("market_data", "bar_history"):
+    for t in ("market_data", "bar_history", "watchlist"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir(scale)}/{t}.parquet'")
     df = run(spark, data_dir(scale))
     key = lambda r: tuple((v is None, str(v)) for v in r)
