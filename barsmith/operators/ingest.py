@@ -45,12 +45,14 @@ def spread_for_parse(payloads: DataFrame) -> DataFrame:
 
     Parsing the bodies is the costly step of the ingest. A landing folder of
     many files already gives one task per split, and then nothing moves;
-    otherwise the rows are hash-partitioned on ``payload_id``, which keeps
-    copies of a response together and stays deterministic on retry.
+    otherwise the rows are dealt round-robin (Spark sorts each partition
+    first, so a retried task gets the same rows). Round-robin rather than a
+    key keeps a response landed many times from piling into one task; its
+    copies are dropped later, on narrow records.
     """
     target = payloads.sparkSession.sparkContext.defaultParallelism
     if payloads.rdd.getNumPartitions() < target:
-        return payloads.repartition(target, "payload_id")
+        return payloads.repartition(target)
     return payloads
 
 
