@@ -3,13 +3,16 @@
 Each micro-batch is parsed and reduced to per (run day, symbol, date)
 partial aggregates: the day's best record and whether that day holds a value
 that cannot be stored. The partials are associative, so they are logged per
-batch and re-combined: the table after a batch is the starting table upserted
-with the winners over every logged partial of runs that have not failed.
-A run whose offending response lands late therefore drops out again, an
-earlier fetch never beats a later one whatever the landing order, and copies
-change nothing. Each batch writes its partials and rejects under its batch
-id (overwriting a replayed batch) and then a new version of the table, so a
-restart from the checkpoint neither loses nor double-applies rows.
+batch and re-combined. Only the keys a batch can change are recombined: the
+keys it delivered, and every key of a run day that its rows make fail. Their
+new value is the starting table's value upserted with the winner over all
+logged partials of runs that have not failed; every other row is carried
+over from the previous version. A run whose offending response lands late
+therefore drops out again, an earlier fetch never beats a later one whatever
+the landing order, and copies change nothing. Each batch writes its partials
+and rejects under its batch id (overwriting a replayed batch) and then a new
+version of the table, so a restart from the checkpoint neither loses nor
+double-applies rows.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from barsmith.operators import ingest as ing
 from barsmith.operators.upsert import upsert_bars
 from barsmith.plans.daily_ingest import ingest_frames
 from barsmith.plans.inputs import load
-from barsmith.schemas import MARKET_DATA
+from barsmith.schemas import BAR_FIELDS, MARKET_DATA
 from barsmith.session import work_dir
 from barsmith.sources.payloads import read_payload_stream
 from barsmith.sources.tables import read_table, table_exists, with_schema, write_table
@@ -50,12 +53,25 @@ class StreamIngest:
             ing.daily_best(frames.coerced).write.mode("overwrite").parquet(f"{self.root}/partials/batch_id={batch_id}")
         finally:
             frames.entries.unpersist()
-        combined = self._partials(spark).groupBy("run_date", "symbol", "date").agg(
-            F.max("w").alias("w"), F.max("any_bad").alias("any_bad")
+        start = with_schema(self.start if self.start is not None else spark.createDataFrame([], MARKET_DATA), MARKET_DATA)
+        previous = read_table(spark, self.table_dir) if table_exists(spark, self.table_dir) else start
+        logged = self._partials(spark)
+        mine = logged.filter(F.col("batch_id") == batch_id)
+        newly_failed = mine.filter(F.col("any_bad")).select("run_date").distinct()
+        touched = mine.select("symbol", "date").unionByName(
+            logged.join(F.broadcast(newly_failed), "run_date", "left_semi").select("symbol", "date")
+        ).distinct()
+        failed = ing.failed_days(logged)
+        combined = (
+            logged.join(touched, ["symbol", "date"], "left_semi")
+            .join(F.broadcast(failed), "run_date", "left_anti")
+            .groupBy("symbol", "date")
+            .agg(F.max("w").alias("w"))
         )
-        winners = ing.winners_from_daily(combined)
-        start = self.start if self.start is not None else spark.createDataFrame([], MARKET_DATA)
-        write_table(with_schema(upsert_bars(with_schema(start, MARKET_DATA), winners), MARKET_DATA), self.table_dir)
+        winners = combined.select("symbol", "date", *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
+        refreshed = upsert_bars(start.join(touched, ["symbol", "date"], "left_semi"), winners)
+        kept = previous.join(touched, ["symbol", "date"], "left_anti")
+        write_table(with_schema(kept.unionByName(with_schema(refreshed, MARKET_DATA)), MARKET_DATA), self.table_dir)
 
 
 def start_stream_ingest(
