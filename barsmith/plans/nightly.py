@@ -22,7 +22,13 @@ from barsmith.operators import quality as qa
 from barsmith.operators.staging import stage_bars
 from barsmith.operators.upsert import changed_keys
 from barsmith.plans.daily_ingest import ingest_frames, run_ingest
-from barsmith.plans.indicator_reports import BOLLINGER_BANDS_SQL, MOVING_AVERAGES_SQL, RSI_SQL, VOLATILITY_SQL
+from barsmith.plans.indicator_reports import (
+    BOLLINGER_BANDS_SQL,
+    MOVING_AVERAGES_SQL,
+    QUALITY_SUITE_SQL,
+    RSI_SQL,
+    VOLATILITY_SQL,
+)
 from barsmith.plans.inputs import load
 from barsmith.session import work_dir
 from barsmith.sources.tables import read_table, table_exists, write_table
@@ -306,3 +312,20 @@ BUILD_INDICATOR_TABLES_SQL = """
 SELECT t.table_name, (SELECT count(*) FROM market_data) AS row_count
 FROM (VALUES ('moving_averages'), ('bollinger_bands'), ('rsi_calculations'), ('volatility_measures')) t(table_name)
 """
+
+REFRESH_GATED_SQL = f"""
+SELECT model, column_name, failures, should_warn, should_error,
+       bool_and(failures = 0) OVER () AS gate_passed
+FROM ({QUALITY_SUITE_SQL}) q
+"""
+
+SNAPSHOT_ALL_HISTORY_SQL = """
+SELECT 'stock_data_snapshot' AS history_table,
+       (SELECT count(*) FROM bar_history) AS rows_before,
+       (SELECT count(*) FROM market_data
+        WHERE date NOT IN (SELECT date FROM bar_history WHERE valid_to IS NULL)) AS rows_added
+UNION ALL SELECT 'moving_averages_snapshots', 0, (SELECT count(*) FROM market_data)
+UNION ALL SELECT 'bollinger_bands_snapshots', 0, (SELECT count(*) FROM market_data)
+UNION ALL SELECT 'rsi_calculations_snapshots', 0, (SELECT count(*) FROM market_data)
+UNION ALL SELECT 'volaitity_measures_snapshots', 0, (SELECT count(*) FROM market_data)
+"""

@@ -42,6 +42,8 @@ PAIRS = {
     "snapshot_volatility": (N.run_snapshot_volatility, N.SNAPSHOT_VOLATILITY_SQL),
     "build_indicator_tables": (N.run_build_indicator_tables, N.BUILD_INDICATOR_TABLES_SQL),
     "bar_coverage_report": (D.run_bar_coverage_report, A.BAR_COVERAGE_SQL),
+    "refresh_indicators_gated": (N.run_refresh_indicators_gated, N.REFRESH_GATED_SQL),
+    "snapshot_all_history": (N.run_snapshot_all_history, N.SNAPSHOT_ALL_HISTORY_SQL),
 }
 
 
