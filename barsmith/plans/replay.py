@@ -41,7 +41,7 @@ from barsmith.plans.daily_ingest import ingest_frames
 from barsmith.plans.inputs import load
 from barsmith.schemas import BAR_FIELDS, BAR_HISTORY, MARKET_DATA, STAGED_VALUES
 from barsmith.session import work_dir
-from barsmith.sources.tables import path_exists, with_schema
+from barsmith.sources.tables import path_exists, with_schema, write_table
 
 KEYS = ["symbol", "date"]
 FIRST_RUN_DAY = dt.date(2026, 10, 1)
@@ -217,8 +217,12 @@ def replay_daily_runs(
     last_day: dt.date = LAST_RUN_DAY,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
-    """Replay every run day in order, resuming at the first unfinished day,
-    and return the final history."""
+    """Replay every run day in order, resuming at the first unfinished day.
+
+    When every day is done, the bar table and the history are also written
+    in full (``<root>/market_data`` and ``<root>/bar_history``, versioned
+    tables); the stored history is returned.
+    """
     spark = payloads.sparkSession
     winners = archive_winners(payloads, root)
     finished = completed_days(spark, root)
@@ -234,7 +238,10 @@ def replay_daily_runs(
         run_batch(spark, root, days, winners, start_bars, start_history, first)
         first = False
         day = days[-1] + dt.timedelta(days=1)
-    return history_after(start_history, history_log(run_log(spark, root)))
+    log = run_log(spark, root)
+    write_table(with_schema(current_bars(start_bars, market_log(log)), MARKET_DATA), f"{root}/market_data")
+    stored = write_table(with_schema(history_after(start_history, history_log(log)), BAR_HISTORY), f"{root}/bar_history")
+    return spark.read.parquet(stored)
 
 
 def final_bars(spark: SparkSession, root: str, start_bars: DataFrame) -> DataFrame:
