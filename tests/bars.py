@@ -7,7 +7,7 @@ from barsmith.schemas import MARKET_DATA
 
 START = dt.date(2024, 1, 1)
 
-# Close series of the golden symbols, one row per day from START.
+# Close series of the golden symbols, one row per day from START (made up for the tests).
 GOLDEN_CLOSES = {
     "MIX": [10, 12, 11, 14, 14, 9, 13, 15],
     "UP": [1, 2, 3],
