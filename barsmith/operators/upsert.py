@@ -10,17 +10,28 @@ from barsmith.schemas import BAR_FIELDS
 KEYS = ("symbol", "date")
 
 
-def upsert_bars(target: DataFrame, batch: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
+def upsert_bars(target: DataFrame, batch: DataFrame, keys: tuple[str, ...] = KEYS, date_col: str = "date") -> DataFrame:
     """Every target row whose key is not in the batch, plus the batch rows.
 
     A matched key takes all of the batch's values, even equal or NULL ones;
     nothing is deleted. ``batch`` must hold one row per key (see
-    ``pick_winners``), which makes the upsert idempotent. Adaptive execution
-    broadcasts the batch keys when they are small and sort-merges otherwise.
+    ``pick_winners``), which makes the upsert idempotent.
+
+    A daily batch touches only the few months of its lookback, so the table
+    is split on the months the batch touches (one row per calendar month at
+    most, broadcast). Rows of other months pass straight through without a
+    shuffle; only the touched months meet the batch keys, in a join that
+    adaptive execution broadcasts when the batch is small and sort-merges
+    otherwise.
     """
     cols = list(keys) + [c for c in BAR_FIELDS if c not in keys]
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.select(*cols).unionByName(batch.select(*cols))
+    month = F.trunc(F.col(date_col), "month")
+    months = F.broadcast(batch.select(month.alias("_month")).distinct())
+    target = target.withColumn("_month", month)
+    untouched = target.join(months, "_month", "left_anti")
+    touched = target.join(months, "_month", "left_semi")
+    kept = touched.join(batch.select(*keys), list(keys), "left_anti")
+    return untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(batch.select(*cols))
 
 
 def change_summary(target: DataFrame, winners: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:

@@ -106,6 +106,8 @@ def run_ingest(
     spark = payloads.sparkSession
     if frames is None:
         frames = ingest_frames(payloads, days, price_scale, persist=True)
+    # The winners feed the emptiness guard and three branches of the upsert.
+    frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_dir = f"{table_dir}_rejects"
     failed_dir = f"{table_dir}_failed_runs"
     try:
@@ -131,6 +133,7 @@ def run_ingest(
         write_table(fold_into(current, frames, price_scale), table_dir)
         return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
     finally:
+        frames.winners.unpersist()
         frames.entries.unpersist()
 
 
@@ -197,10 +200,13 @@ UPSERT_RUN_DATE = dt.date(2026, 10, 15)
 def run_upsert_bars(spark: SparkSession, data_dir: str, run_date: dt.date = UPSERT_RUN_DATE) -> DataFrame:
     """One daily run's typed batch merged into the bar table, written once."""
     f = ingest_frames(fetched_on(load(spark, data_dir, "quote_payloads"), run_date))
-    batch = ing.pick_winners(f.coerced)
-    merged = with_schema(upsert_bars(load(spark, data_dir, "market_data"), batch), bar_schema(0))
-    out = work_dir(spark, "upsert_bars")
-    return spark.read.parquet(write_table(merged, out))
+    batch = ing.pick_winners(f.coerced).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = with_schema(upsert_bars(load(spark, data_dir, "market_data"), batch), bar_schema(0))
+        stored = write_table(merged, work_dir(spark, "upsert_bars"))
+    finally:
+        batch.unpersist()
+    return spark.read.parquet(stored)
 
 
 def run_upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
