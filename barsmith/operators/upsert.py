@@ -34,9 +34,19 @@ def upsert_bars(target: DataFrame, batch: DataFrame, keys: tuple[str, ...] = KEY
     return untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(batch.select(*cols))
 
 
+def _touched_months(target: DataFrame, batch: DataFrame, date_col: str = "date") -> DataFrame:
+    """Stored rows in the calendar months the batch touches (broadcast list
+    of at most one row per month)."""
+    month = F.trunc(F.col(date_col), "month")
+    months = F.broadcast(batch.select(month.alias("_month")).distinct())
+    return target.withColumn("_month", month).join(months, "_month", "left_semi").drop("_month")
+
+
 def change_summary(target: DataFrame, winners: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """For each winning key: ``insert`` (no stored row), ``unchanged`` (all five
-    values equal, NULLs equal) or ``update``, with the old and new close."""
+    values equal, NULLs equal) or ``update``, with the old and new close.
+    Only the stored months the winners touch take part in the join."""
+    target = _touched_months(target, winners)
     old = target.select(*keys, *[F.col(c).alias(f"old_{c}") for c in BAR_FIELDS], F.lit(True).alias("_found"))
     joined = winners.join(old, list(keys), "left")
     same = None
