@@ -1,6 +1,7 @@
 """The ingest jobs against a row-by-row statement of the same rules."""
 
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from barsmith.plans import daily_ingest as D
 from tests.brute_ingest import Ingest
 from tests.conftest import data_dir
 
-SCALES = ["sf0.001", "sf0.01", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"] + [s for s in os.environ.get("EXTRA_SCALES", "").split(",") if s]
 
 
 def _rows(folder, table):
