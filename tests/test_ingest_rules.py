@@ -163,3 +163,14 @@ def test_upsert_bars_one_run(spark, folder):
     want = dict(m.start)
     want.update({k: v for k, (_, v) in best.items()})
     assert _table_rows(D.run_upsert_bars(spark, data_dir(folder))) == want
+
+
+def test_ingest_ignores_landing_order_and_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from barsmith.plans.inputs import load
+
+    payloads = load(spark, data_dir("odd"), "quote_payloads")
+    base = D.ingest_frames(payloads).winners
+    shuffled = D.ingest_frames(payloads.orderBy(F.rand(11)).repartition(5)).winners
+    assert sorted(map(tuple, base.collect())) == sorted(map(tuple, shuffled.collect()))
