@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,21 +64,28 @@ def _rebalance_by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "run_date")
 
 
-def daily_winners(payloads: DataFrame) -> DataFrame:
-    """Per run day and key, the winning bar of that day's run; failed runs
-    give nothing."""
-    daily = ing.daily_best(ingest_frames(payloads).coerced)
+def daily_winners(daily: DataFrame) -> DataFrame:
+    """Per run day and key, the winning bar of that day's run, from the
+    per-day aggregate of ``ing.daily_best``; failed runs give nothing."""
     kept = daily.join(F.broadcast(ing.failed_days(daily)), "run_date", "left_anti")
     return kept.select("run_date", *KEYS, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
 
 
 def archive_winners(payloads: DataFrame, root: str) -> DataFrame:
-    """Parse the archive once into daily winners, partitioned by run date."""
+    """Parse the archive once into daily winners, partitioned by run date.
+
+    The per-day aggregate is persisted while it is written, so the failed
+    days and the winners both come from one parse of the bodies.
+    """
     spark = payloads.sparkSession
     path = f"{root}/daily_winners"
     if not path_exists(spark, path + "/_SUCCESS"):
-        out = _rebalance_by_day(daily_winners(payloads).select(*DAILY_WINNERS.fieldNames()))
-        out.write.mode("overwrite").partitionBy("run_date").parquet(path)
+        daily = ing.daily_best(ingest_frames(payloads).coerced).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out = _rebalance_by_day(daily_winners(daily).select(*DAILY_WINNERS.fieldNames()))
+            out.write.mode("overwrite").partitionBy("run_date").parquet(path)
+        finally:
+            daily.unpersist()
     return spark.read.schema(DAILY_WINNERS).parquet(path)
 
 
