@@ -21,7 +21,7 @@ from barsmith.operators.upsert import change_summary, upsert_bars
 from barsmith.plans.inputs import load
 from barsmith.schemas import bar_schema
 from barsmith.sources.tables import ensure_table, load_batch, read_table, table_exists, with_schema, write_table
-from barsmith.session import work_dir
+from barsmith.session import checkpoint_root, work_dir
 
 
 @dataclass
@@ -210,9 +210,14 @@ def run_upsert_bars(spark: SparkSession, data_dir: str, run_date: dt.date = UPSE
 
 
 def run_upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each winning bar: inserted, changed or left as it was."""
-    f = _frames(spark, data_dir)
-    return change_summary(load(spark, data_dir, "market_data"), f.winners)
+    """For each winning bar: inserted, changed or left as it was.
+
+    The narrow per-day aggregate is checkpointed to the shared checkpoint
+    folder, so the failed days and the winners come from one parse.
+    """
+    checkpoint_root(spark)
+    daily = ing.daily_best(_frames(spark, data_dir).coerced).checkpoint(eager=True)
+    return change_summary(load(spark, data_dir, "market_data"), ing.winners_from_daily(daily))
 
 
 def run_vendor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
