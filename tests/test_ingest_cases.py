@@ -80,3 +80,27 @@ def test_bad_value_fails_the_whole_run_and_replay_changes_nothing(spark, scratch
     assert [r[0] for r in first] == ["NEXT"]
     run_ingest(payloads, f"{scratch}/bars")
     assert sorted(map(tuple, read_table(spark, f"{scratch}/bars").collect())) == first
+
+
+def test_fetch_coverage_edges(spark):
+    from barsmith.operators import ingest as ing
+    from barsmith.plans.audits import fetch_coverage
+    from barsmith.schemas import WATCHLIST
+
+    # Made-up watchlist rows for the test.
+    watch = spark.createDataFrame(
+        [
+            ("OFF", "Off Co", "X", "USD", dt.date(2026, 9, 1), False, None),
+            ("GONE", "Gone Co", "X", "USD", dt.date(2026, 12, 20), True, dt.date(2026, 12, 10)),
+            ("LATE", "Late Co", "X", "USD", dt.date(2026, 12, 30), True, None),
+        ],
+        WATCHLIST,
+    )
+    day = dt.datetime(2026, 12, 30, 2, 0)
+    rows = [
+        (1, "LATE", day, day, 503, None),
+        (2, "LATE", day + dt.timedelta(minutes=5), day, 200, body([("2026-12-29", entry())])),
+    ]
+    responses = ing.responses_of(ing.response_entries(ing.classify_responses(ing.validate_payloads(spark.createDataFrame(rows, QUOTE_PAYLOADS)))))
+    got = {(r["symbol"], r["run_date"]): (r["attempts"], r["last_status"]) for r in fetch_coverage(watch, responses).collect()}
+    assert got == {("LATE", dt.date(2026, 12, 31)): (0, None)}
