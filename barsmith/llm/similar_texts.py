@@ -209,7 +209,8 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
     classes = stored(classes, "classes")
-    placed = _tiles(classes).join(docs, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    # Both sides grow with the texts, so the join is never a broadcast.
+    placed = _tiles(classes).hint("merge").join(docs, "doc_id").repartition("tile").sortWithinPartitions("tile")
     components = connected_components(placed.mapInArrow(_links, "a long, b long"))
     classes = classes.select("set_id", F.col("doc_id").alias("node")).join(components, "node", "left")
     classes = classes.select("set_id", F.coalesce("component", "node").alias("component_id"))
