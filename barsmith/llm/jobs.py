@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.similar_texts import group_similar_texts
+from barsmith.llm.toxicity import fit_toxicity, score_toxicity
 from barsmith.plans.inputs import load
 
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return group_similar_texts(load(spark, data_dir, "documents"))
+
+
+def run_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for each document the words and items it shares with the benchmark."""
+    docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    found = find_benchmark_passages(docs, benchmark, carry=["doc_id"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def run_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, trained on four fifths of the labelled ones."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)), carry=["doc_id"])
+    return scored.select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

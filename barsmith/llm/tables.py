@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsmith.session import work_dir
 
@@ -44,3 +46,21 @@ def _slice(batch: pa.RecordBatch, column: str, start: int, end: int) -> tuple[pa
     texts = part.column(column)
     binary = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
     return part, texts.cast(binary).to_pylist()
+
+
+def rows_with_text(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Pack the columns to carry into a struct ``row`` beside a ``text`` column.
+
+    New columns can then stand next to ``row`` whatever the input's columns
+    are called. All columns are carried unless ``carry`` names some.
+    """
+    return docs.select(F.struct(*(carry or docs.columns)).alias("row"), docs["text"].alias("text"))
+
+
+def row_schema(rows: DataFrame, added: str) -> StructType:
+    """Schema of ``row`` followed by the columns declared in ``added``."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(added)])
+
+
+def batch(row: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([row, *columns.values()], ["row", *columns])

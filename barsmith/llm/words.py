@@ -57,13 +57,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a batch, in order. Text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+    """Words of a batch, in order. Text ``i`` has words ``bounds[i]:bounds[i + 1]``.
+
+    ``heads`` has a row for each requested length: hashes of the first bytes of
+    longer words; shorter words keep their own hash.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    heads: np.ndarray
 
 
-def _slice_words(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slice_words(data: np.ndarray, is_word: np.ndarray, heads: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = is_word[data]
     edges = np.flatnonzero(np.diff(inside))
@@ -71,11 +76,13 @@ def _slice_words(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
+    stops = np.stack([ends, *(np.minimum(starts + n, ends) for n in heads)])
+    cut = (stops < ends).astype(np.uint64)
+    return starts, mix((sums[stops] - sums[starts]) * inverse[starts] + cut)
 
 
-def hash_words(texts: list[bytes | None], separators: bytes = BLANKS) -> Words:
-    """Hash the words of every text; null and blank texts have none.
+def hash_words(texts: list[bytes | None], separators: bytes = BLANKS, heads: tuple[int, ...] = ()) -> Words:
+    """Hash the words of every text, and their first ``heads`` bytes; null and blank texts have none.
 
     Works through the bytes in slices cut at a separator, so that temporary
     arrays stay small however long a text is.
@@ -96,14 +103,13 @@ def hash_words(texts: list[bytes | None], separators: bytes = BLANKS) -> Words:
                 end = min(end + SLICE_BYTES, len(data))
                 breaks = np.flatnonzero(is_word[data[at:end]] == 0)
             end = at + int(breaks[-1]) + 1
-        found, values = _slice_words(data[at:end], is_word)
+        found, values = _slice_words(data[at:end], is_word, heads)
         starts.append(found + at)
         hashes.append(values)
         at = end
-    return Words(
-        np.concatenate([np.zeros(0, np.uint64), *hashes]),
-        np.searchsorted(np.concatenate([np.zeros(0, np.int64), *starts]), offsets),
-    )
+    hashed = np.concatenate([np.zeros((len(heads) + 1, 0), np.uint64), *hashes], axis=1)
+    places = np.searchsorted(np.concatenate([np.zeros(0, np.int64), *starts]), offsets)
+    return Words(hashed[0], places, hashed[1:])
 
 
 def word_grams(hashes: np.ndarray, n: int) -> np.ndarray:
