@@ -35,6 +35,8 @@ HEADS = (4, 5, 6, 7, 8)
 EPOCHS = 6
 BATCH_TEXTS = 32
 SEEN_IN_TEXTS = 3
+#: Texts without a signal that are added to a word's counts, so that rare words start near zero.
+PRIOR_TEXTS = 40
 WORDS_AT_ONCE = 100_000
 
 #: Frequent function words by which a text's language is recognised.
@@ -119,10 +121,11 @@ def _first_vectors(buckets: list[np.ndarray], toxic: np.ndarray, rng: np.random.
     for own, label in zip(buckets, toxic, strict=True):
         with_word[int(label), np.unique(own)] += 1
     share = max(toxic.mean(), 1e-6)
-    odds = np.log((with_word[1] + 4 * share) / share) - np.log((with_word[0] + 4 * (1 - share)) / (1 - share))
+    toxic_rate, clean_rate = with_word[1] / share + PRIOR_TEXTS, with_word[0] / (1 - share) + PRIOR_TEXTS
+    odds = np.log(toxic_rate / clean_rate)
     odds[with_word.sum(axis=0) < SEEN_IN_TEXTS] = 0
     vectors = rng.normal(0, 0.02, (BUCKETS, DIMENSIONS))
-    vectors[:, 0] = odds / 4
+    vectors[:, 0] = odds / 2
     return vectors.astype(np.float32)
 
 
