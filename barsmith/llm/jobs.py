@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.contamination import find_benchmark_passages
+from barsmith.llm.mixing import mix_sources
 from barsmith.llm.similar_texts import group_similar_texts
 from barsmith.llm.toxicity import fit_toxicity, score_toxicity
 from barsmith.plans.inputs import load
@@ -38,3 +39,27 @@ def run_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row.doc_id", "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def word_count(text: str) -> Column:
+    """Number of runs of characters other than blanks; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def cycled_weights(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Give the sources, in order with null last, the weights in turn.
+
+    Ranks one row per source; the sources are a catalogue that a person keeps.
+    """
+    sources = docs.groupBy("source").count()
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return sources.select("source", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")).alias("weight"))
+
+
+def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents by source with weights 1, 2, 3 in turn, at most three epochs each."""
+    docs = load(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(sized, cycled_weights(docs))
+    taken = F.col("row.size") * F.col("repeats")
+    return mixed.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"), "row.source", "repeats")
