@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.mixing import mix_sources
+from barsmith.llm.secrets import scan_secrets, train_secret_model
 from barsmith.llm.similar_texts import group_similar_texts
 from barsmith.llm.toxicity import fit_toxicity, score_toxicity
 from barsmith.plans.inputs import load
@@ -63,3 +64,11 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(sized, cycled_weights(docs))
     taken = F.col("row.size") * F.col("repeats")
     return mixed.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"), "row.source", "repeats")
+
+
+def run_secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every credential candidate of all documents with the probability that it is a secret."""
+    scanned = scan_secrets(load(spark, data_dir, "documents"), train_secret_model(), carry=["doc_id"])
+    return scanned.select("row.doc_id", F.inline("findings")).select(
+        "doc_id", "start", "end", "probability", (F.col("probability") >= 0.5).alias("is_secret")
+    )

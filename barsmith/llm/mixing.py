@@ -10,7 +10,7 @@ drawn in a seeded random order until the target is met.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.selection import cut_points
@@ -38,19 +38,22 @@ def water_level(sources: DataFrame, total: float) -> float:
     return level
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, size: Column | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 17
+) -> DataFrame:
     """Say how often each row of ``docs`` enters the mix.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size`` (0 or more); ``weights``
-    has one row per source: ``source`` and ``weight`` (above 0). A null source
+    ``docs`` has ``doc_id`` and ``source``; ``size`` is an expression on it, 0 or
+    more, by default its column of that name. ``weights`` has one row per source: ``source`` and ``weight`` (above 0). A null source
     is a source of its own; sources without a weight are left out. Returns the
     columns of ``docs`` packed as ``row``, and ``source_size``, ``target`` and
     ``repeats``. The mix as a whole is as large as ``docs``. Rows of size 0
     come along with the whole repetitions. Equal rows are drawn together.
     """
-    place = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    size = F.coalesce(size if size is not None else F.col("size"), F.lit(0)).cast("long")
+    place = F.pmod(F.xxhash64("doc_id", size, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    sizes = stored(docs.select(key.alias("key"), F.col("size").cast("long"), place.alias("place")), "sizes")
+    sizes = stored(docs.select(key.alias("key"), size.alias("size"), place.alias("place")), "sizes")
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = sources.join(weights.select(key.alias("key"), "weight"), "key").withColumn("cap", F.col("source_size") * max_epochs)
     sources = stored(sources, "sources")

@@ -217,3 +217,13 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     return sketches.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Keep of each group of similar texts the row with the smallest doc_id, once.
+
+    Rows without a doc_id cannot be told apart and all stay.
+    """
+    kept = group_similar_texts(docs).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
