@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.mixing import mix_sources
+from barsmith.llm.quality_rules import apply_quality_rules
 from barsmith.llm.secrets import scan_secrets, train_secret_model
 from barsmith.llm.similar_texts import group_similar_texts
 from barsmith.llm.toxicity import fit_toxicity, score_toxicity
@@ -72,3 +73,10 @@ def run_secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("row.doc_id", F.inline("findings")).select(
         "doc_id", "start", "end", "probability", (F.col("probability") >= 0.5).alias("is_secret")
     )
+
+
+def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure all documents and say which pass the quality rules."""
+    judged = apply_quality_rules(load(spark, data_dir, "documents").select("doc_id", "text"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("row.doc_id", *measures)

@@ -24,7 +24,7 @@ from barsmith.llm.tables import batch, row_schema, rows_with_text, text_slices
 from barsmith.llm.words import NOT_ALPHANUMERIC, Words, hash_words
 
 #: Labelled texts used for training: at most so many, half of them toxic where there are enough.
-TRAINING_TEXTS = 8_000
+TRAINING_TEXTS = 6_000
 TRAINING_CHARS = 20_000
 
 BUCKETS = 1 << 17
@@ -32,7 +32,7 @@ DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 HEADS = (4, 5, 6, 7, 8)
-EPOCHS = 6
+EPOCHS = 4
 BATCH_TEXTS = 32
 SEEN_IN_TEXTS = 3
 #: Texts without a signal that are added to a word's counts, so that rare words start near zero.
@@ -106,12 +106,12 @@ class ToxicityModel:
                     pooled[texts, at] = np.maximum(pooled[texts, at], np.maximum.reduceat(found, first, axis=0))
         return pooled.reshape(len(lengths), -1)
 
-    def logits(self, words: Words) -> np.ndarray:
-        return self.pooled(word_buckets(words), words.bounds) @ self.weights + self.offset
+    def logits(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return self.pooled(buckets, bounds) @ self.weights + self.offset
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         words = read_words(texts)
-        shifted = self.logits(words) - self.thresholds[guess_languages(words)]
+        shifted = self.logits(word_buckets(words), words.bounds) - self.thresholds[guess_languages(words)]
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30).astype(np.float64)))
 
 
@@ -154,13 +154,17 @@ def train_toxicity(texts: list[bytes | None], toxic: np.ndarray, seed: int = 7)
     )
     if len(set(toxic.tolist())) < 2:
         return model
-    words = read_words(texts)
-    every = word_buckets(words)
-    buckets = [every[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+    buckets, languages = [], []
+    for start in range(0, len(texts), BATCH_TEXTS):
+        words = read_words(texts[start : start + BATCH_TEXTS])
+        every = word_buckets(words)
+        buckets += [every[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        languages.append(guess_languages(words))
     model.vectors[:] = _first_vectors(buckets, toxic, rng)
     model.weights[:] = 0.2
     _fit(model, buckets, toxic, rng)
-    _fit_thresholds(model, model.logits(words), toxic, guess_languages(words))
+    logits = [model.logits(own, np.array([0, len(own)]))[0] for own in buckets]
+    _fit_thresholds(model, np.array(logits), toxic, np.concatenate(languages))
     return model
 
 
@@ -246,7 +250,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_T
     sample = picked[0].union(picked[1]).dropDuplicates(["doc_id"])  # at most max_texts rows of two numbers
     texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS)
     rows = texts.join(F.broadcast(sample), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    return train_toxicity([t.encode() for t in rows["text"]], rows["toxic"].to_numpy())
+    toxic, coded = rows["toxic"].to_numpy(), [t.encode() for t in rows.pop("text")]
+    return train_toxicity(coded, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str] | None = None) -> DataFrame:
