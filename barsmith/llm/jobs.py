@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.mixing import mix_sources
 from barsmith.llm.quality_rules import apply_quality_rules
+from barsmith.llm.repeated_passages import remove_repeats
 from barsmith.llm.secrets import scan_secrets, train_secret_model
 from barsmith.llm.similar_texts import group_similar_texts
 from barsmith.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +81,16 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(load(spark, data_dir, "documents").select("doc_id", "text"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("row.doc_id", *measures)
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents the 100-byte passages that occur earlier in the corpus."""
+    cut = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "row.doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

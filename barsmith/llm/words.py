@@ -30,13 +30,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+#: A random-looking value for every byte.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+
+
+def _folded_values() -> np.ndarray:
+    values = BYTE_VALUES.copy()
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     return values
 
 
-_BYTE_VALUES = _byte_values()
+_FOLDED_VALUES = _folded_values()
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -48,7 +52,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _TABLES = {"powers": _powers(_BASE, 0), "inverse": _powers(_BASE_INVERSE, 0)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse."""
     if len(_TABLES["powers"]) < n:
         size = max(n, SLICE_BYTES + 1)
         _TABLES.update(powers=_powers(_BASE, size), inverse=_powers(_BASE_INVERSE, size))
@@ -73,9 +78,9 @@ def _slice_words(data: np.ndarray, is_word: np.ndarray, heads: tuple[int, ...])
     inside[1:-1] = is_word[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _power_tables(len(data) + 1)
+    powers, inverse = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(_FOLDED_VALUES[data] * powers[: len(data)], out=sums[1:])
     stops = np.stack([ends, *(np.minimum(starts + n, ends) for n in heads)])
     cut = (stops < ends).astype(np.uint64)
     return starts, mix((sums[stops] - sums[starts]) * inverse[starts] + cut)
