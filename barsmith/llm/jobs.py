@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.contamination import find_benchmark_passages
+from barsmith.llm.importance import resample_by_importance
+from barsmith.llm.licenses import find_licenses, train_license_model
 from barsmith.llm.mixing import mix_sources
 from barsmith.llm.quality_rules import apply_quality_rules
 from barsmith.llm.repeated_passages import remove_repeats
@@ -94,3 +96,16 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 85 % of the documents by their likeness to those labelled as good."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    return resample_by_importance(docs, labels.where("quality = 1"), carry=["doc_id"]).select("row.doc_id", "log_weight", "kept")
+
+
+def run_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence notices in all documents with their families."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_licenses(docs, train_license_model(spark, docs))
+    return found.select("row.doc_id", "paragraph", "family", "probability", "overlap")
