@@ -9,6 +9,7 @@ from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.importance import resample_by_importance
 from barsmith.llm.licenses import find_licenses, train_license_model
 from barsmith.llm.mixing import mix_sources
+from barsmith.llm.page_text import extract_page_text
 from barsmith.llm.quality_rules import apply_quality_rules
 from barsmith.llm.repeated_passages import remove_repeats
 from barsmith.llm.secrets import scan_secrets, train_secret_model
@@ -109,3 +110,9 @@ def run_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     found = find_licenses(docs, train_license_model(spark, docs))
     return found.select("row.doc_id", "paragraph", "family", "probability", "overlap")
+
+
+def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    found = extract_page_text(load(spark, data_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
