@@ -36,7 +36,7 @@ LENGTH = 100
 GRAM = 20
 GRAMS = LENGTH - GRAM + 1
 PIECE_BYTES = 1 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 BLOCKS = "anchor long, block long, doc_id long, start long, strings int"
 REPEATS = "doc_id long, start long, strings int"
@@ -171,29 +171,30 @@ def string_ranks(data: np.ndarray) -> np.ndarray:
     key = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i : i + n]
-    order = np.argsort(key, kind="stable")
-    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
     ranks = np.zeros(n + LENGTH, dtype=np.int64)
-    ranks[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
-    depth = 8
+    order = np.argsort(key)
+    ranks[order] = _first_places(key[order])
+    depth, bits = 8, np.int64(n.bit_length())
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
-        size = np.bincount(ranks[:n], minlength=n)
-        open_places = np.flatnonzero(size[ranks[:n]] > 1)
+        open_places = np.flatnonzero(np.bincount(ranks[:n], minlength=n)[ranks[:n]] > 1)
         if not len(open_places):
             break
-        group, then = ranks[open_places], ranks[open_places + step]
-        order = np.lexsort((then, group))
-        group, then = group[order], then[order]
-        new_group = np.append(True, group[1:] != group[:-1])
-        new = new_group | np.append(True, then[1:] != then[:-1])
-        place = np.arange(len(order))
-        within = place[new][np.cumsum(new) - 1] - place[new_group][np.cumsum(new_group) - 1]
-        ranks[open_places[order]] = group + within
+        group = ranks[open_places]
+        both = (group << bits) | ranks[open_places + step]
+        order = np.argsort(both)
+        group = group[order]
+        ranks[open_places[order]] = group + _first_places(both[order]) - _first_places(group)
         depth += step
     return ranks[:n]
 
 
+def _first_places(values: np.ndarray) -> np.ndarray:
+    """For sorted values, the place where each one's run of equals begins."""
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    return np.flatnonzero(new)[np.cumsum(new) - 1]
+
+
 def _repeated_strings(blocks: list[tuple[int, int, int, bytes]], spread: set[int]) -> Iterator[pa.RecordBatch]:
     """Strings of a shard that occur earlier in it.
 
@@ -209,22 +210,26 @@ def _repeated_strings(blocks: list[tuple[int, int, int, bytes]], spread: set[int
     ranks, owner, place = string_ranks(data)[is_string], owner[is_string], place[is_string]
     anchor, doc_id, start = (np.array([b[i] for b in blocks], dtype=np.int64)[owner] for i in range(3))
     start = start + place
-    order = np.lexsort((start, doc_id, ranks))
+    # Blocks are numbered by place, so that one number stands for doc_id and start.
+    by_place = np.empty(len(blocks), dtype=np.int64)
+    by_place[sorted(range(len(blocks)), key=lambda i: blocks[i][1:3])] = np.arange(len(blocks))
+    order = np.argsort((ranks << np.int64(31)) | (by_place[owner] << np.int64(8)) | place)
     new = np.diff(ranks[order], prepend=-1) != 0
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = order[(doc_id[order] != doc_id[first]) | (start[order] != start[first])]
-    yield _string_rows(doc_id[later], start[later], [None] * len(later))
+    later = later[np.lexsort((start[later], doc_id[later]))]
+    run = np.flatnonzero(np.append(True, (np.diff(start[later]) != 1) | (np.diff(doc_id[later]) != 0))[: len(later)])
+    yield _string_rows(doc_id[later[run]], start[later[run]], np.diff(run, append=len(later)), [None] * len(run))
     if spread:
         shared = order[new & np.isin(anchor[order], list(spread))]
         at = bounds[owner[shared]] + place[shared]
         digests = [hashlib.blake2b(data[i : i + LENGTH].tobytes(), digest_size=16).digest() for i in at.tolist()]
-        yield _string_rows(doc_id[shared], start[shared], digests)
+        yield _string_rows(doc_id[shared], start[shared], np.ones(len(shared)), digests)
 
 
-def _string_rows(doc_id: np.ndarray, start: np.ndarray, digests: list[bytes | None]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "start", "string"]
-    )
+def _string_rows(doc_id: np.ndarray, start: np.ndarray, strings: np.ndarray, digests: list[bytes | None]) -> pa.RecordBatch:
+    runs = _rows(REPEATS, doc_id, start, strings)
+    return runs.append_column("string", pa.array(digests, pa.binary()))
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -246,7 +251,7 @@ def _later_strings(found: DataFrame) -> DataFrame:
     """Of equal strings from different shards, all but the first."""
     first = found.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     joined = found.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
-    return joined.select("doc_id", "start")
+    return joined.select("doc_id", "start", "strings")
 
 
 def find_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -264,9 +269,9 @@ def find_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     cut = wanted.hint("merge").join(named.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "text", "wanted")
     cut = cut.mapInArrow(_cut_blocks, "anchor long, doc_id long, start long, bytes binary")
     cut = cut.repartition("anchor").sortWithinPartitions("anchor")
-    strings = stored(cut.mapInArrow(partial(_compare_blocks, shard_bytes=shard_bytes), "doc_id long, start long, string binary"), "strings")
-    single = strings.where("string is null").select("doc_id", "start").union(_later_strings(strings.where("string is not null")))
-    return repeats.union(single.withColumn("strings", F.lit(1)))
+    strings = stored(cut.mapInArrow(partial(_compare_blocks, shard_bytes=shard_bytes), f"{REPEATS}, string binary"), "strings")
+    settled = strings.where("string is null").drop("string")
+    return repeats.union(settled).union(_later_strings(strings.where("string is not null")))
 
 
 def _pass_settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
