@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.tables import stored
 
-BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 SAMPLE_ROWS = 2_000
@@ -36,14 +36,9 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(text, BLANK_RUN, -1), "")
 
 
-def characters_of(text: str, kinds: str) -> Column:
-    """Number of characters of ``text`` that are among ``kinds``."""
-    return F.length(text) - F.length(F.translate(text, kinds, ""))
-
-
 def repeated_lines(text: str) -> Column:
     """Lines with a word that are equal to an earlier line."""
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(NOT_BLANK))
     return with_value(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
@@ -83,29 +78,28 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     found = found.select(
         "row",
         "text",
+        "words",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
-        characters_of("text", SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         repeated_lines("text").cast("long").alias("n_dup_lines"),
         repeated_words("windows").cast("long").alias("n_repeat_words"),
     )
     return found.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
 
 
-def _stuttering() -> Column:
-    """Words that repeat the word before them."""
-    repeats = lambda words: F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1))))
-    return with_value(words_of("text"), repeats)
-
-
 def default_rules() -> dict[str, Column]:
-    """Rules by name; each is true for texts to reject."""
+    """Rules by name; each is true for texts to reject.
+
+    They may use ``text``, its ``words`` and the basic measures.
+    """
+    said_twice = F.filter("words", lambda w, i: (i > 0) & (w == F.get("words", i - 1)))
     return {
         "many symbols": F.expr("10 * n_symbols > n_words"),
         "word length": F.expr("word_chars < 2 * n_words or word_chars > 15 * n_words"),
         "repeated lines": F.col("n_dup_lines") * 2 > F.size(F.split("text", "\n", -1)),
-        "capitals": F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")) * 2 > F.col("word_chars"),
-        "stuttering": _stuttering() * 10 > F.col("n_words") * 3,
+        "capitals": F.regexp_count("text", F.lit(r"\p{Lu}")) * 2 > F.col("word_chars"),
+        "stuttering": F.size(said_twice) * 10 > F.col("n_words") * 3,
     }
 
 
@@ -135,4 +129,4 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, Column] | None = None)
     verdict = F.when(F.col("base_failed"), "basic measures")
     for name in order_rules(measured, rules):
         verdict = verdict.when(rules[name], name)
-    return measured.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by")).drop("text")
+    return measured.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by")).drop("text", "words")
