@@ -10,9 +10,9 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # A date key written as four-digit year, two-digit month, two-digit day.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def by_symbol(key: str = "symbol", order: str = "date") -> WindowSpec:

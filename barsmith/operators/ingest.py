@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import is_iso_date, parse_decimal_text, parse_integer_text
-from barsmith.schemas import BAR_FIELDS, BODY_SCHEMA, FIELD_KEYS, PRICE_FIELDS, SERIES_KEY
+from barsmith.schemas import BAR_FIELDS, BODY_SCHEMA, FIELD_KEYS, LOOSE_BODY_SCHEMA, PRICE_FIELDS, SERIES_KEY
 
 ENVELOPE = ("payload_id", "symbol", "fetched_at", "status_code")
 RECORD_COLUMNS = ("payload_id", "symbol", "fetched_at", "pos", "date_key") + BAR_FIELDS
@@ -35,25 +35,18 @@ def in_lookback(date: Column, fetched_at: Column, days: int) -> Column:
 
 
 def _missing_fields(entry: Column) -> Column:
-    """Names of the five entry fields absent from one entry, in field order."""
-    return F.filter(F.array(*[F.lit(k) for k in FIELD_KEYS]), lambda k: ~F.map_contains_key(entry, k))
+    """Names of the five entry fields absent from one entry, in field order.
 
+    An entry that is no object lacks all five.
+    """
+    return F.filter(F.array(*[F.lit(k) for k in FIELD_KEYS]), lambda k: ~F.coalesce(F.map_contains_key(entry, k), F.lit(False)))
 
-def spread_for_parse(payloads: DataFrame) -> DataFrame:
-    """Spread the responses over the session's cores before parsing when
-    the scan yields fewer splits than that (a few large landing files).
 
-    Parsing the bodies is the costly step of the ingest. A landing folder of
-    many files already gives one task per split, and then nothing moves;
-    otherwise the rows are dealt round-robin (Spark sorts each partition
-    first, so a retried task gets the same rows). Round-robin rather than a
-    key keeps a response landed many times from piling into one task; its
-    copies are dropped later, on narrow records.
-    """
-    target = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < target:
-        return payloads.repartition(target)
-    return payloads
+def _field(entry: Column, key: str) -> Column:
+    """Value of an entry's field; the last one where the field is written twice."""
+    keys = F.map_keys(entry)
+    last = F.get(F.filter(F.reverse(F.map_entries(entry)), lambda e: e["key"] == key), F.lit(0))["value"]
+    return F.when(F.size(keys) > F.size(F.array_distinct(keys)), last).otherwise(entry[key])
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -61,20 +54,29 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
     Adds ``series`` (the parsed date map), ``is_valid`` and ``reason``
     (``status``, ``unparsable`` or ``no_series``; NULL when valid). A body is
-    usable when the status is 200 and it is a JSON object whose series member
-    is an object; an empty series is valid.
+    usable when the status is 200 and it is one JSON object, with nothing
+    before or after it, whose series member is an object. An empty series is
+    valid, and so is one with entries that are no objects.
     """
-    series = F.from_json(F.col("body"), BODY_SCHEMA)[SERIES_KEY]
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parse = lambda schema: F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    objects = F.col("objects")
+    loose = F.get(parse(LOOSE_BODY_SCHEMA), F.lit(0))[SERIES_KEY]
+    loose = F.transform_values(loose, lambda _, entry: F.from_json(entry, "map<string,string>"))
+    series = F.when(F.size(objects) == 1, F.coalesce(F.get(objects, F.lit(0))[SERIES_KEY], loose))
+    is_object = (F.size(objects) == 1) & F.json_object_keys("body").isNotNull()
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
         .when(F.col("series").isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys(F.col("body")).isNull(), F.lit("unparsable"))
-        .otherwise(F.lit("no_series"))
+        .when(F.coalesce(is_object, F.lit(False)), F.lit("no_series"))
+        .otherwise(F.lit("unparsable"))
     )
     return (
-        payloads.withColumn("series", series)
+        payloads.withColumn("objects", parse(BODY_SCHEMA))
+        .withColumn("series", series)
         .withColumn("reason", reason)
         .withColumn("is_valid", F.col("reason").isNull())
+        .drop("objects")
     )
 
 
@@ -114,7 +116,7 @@ def flatten_daily_series(validated: DataFrame) -> DataFrame:
         "fetched_at",
         "pos",
         "date_key",
-        *[F.col("entry")[k].alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
+        *[_field(F.col("entry"), k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
         _missing_fields(F.col("entry")).alias("missing"),
     )
 
@@ -179,22 +181,6 @@ def offending_values(records: DataFrame, price_scale: int = 0) -> DataFrame:
     )
 
 
-def failed_runs(coerced: DataFrame) -> DataFrame:
-    """Fetch dates whose kept records hold a value that cannot be stored.
-
-    One row per calendar date at most, so the result is small by construction.
-    """
-    return coerced.filter(F.col("is_bad")).select(F.to_date("fetched_at").alias("run_date")).distinct()
-
-
-def drop_failed_runs(coerced: DataFrame, failed: DataFrame) -> DataFrame:
-    """Records of runs that did not fail. ``failed`` has one row per calendar
-    day, so it is broadcast."""
-    return coerced.join(
-        F.broadcast(failed), F.to_date(coerced["fetched_at"]) == failed["run_date"], "left_anti"
-    )
-
-
 def pick_winners(coerced: DataFrame, keys: tuple[str, ...] = ("symbol", "date")) -> DataFrame:
     """Per key, the record with the greatest (fetched_at, payload_id, pos).
 
@@ -228,15 +214,12 @@ def failed_days(daily: DataFrame) -> DataFrame:
 
 def winners_from_daily(daily: DataFrame, keys: tuple[str, ...] = ("symbol", "date")) -> DataFrame:
     """Per key, the greatest (fetched_at, payload_id, pos) among runs that did
-    not fail. The failed days are one row per calendar day and broadcast."""
+    not fail. ``mark`` holds that triple. The failed days are one row per
+    calendar day and broadcast."""
     kept = daily.join(F.broadcast(failed_days(daily)), "run_date", "left_anti")
     best = kept.groupBy(*keys).agg(F.max("w").alias("w"))
-    return best.select(*keys, *[F.col("w")[c].alias(c) for c in BAR_FIELDS])
-
-
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """Concatenate record batches by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), feeds)
+    mark = F.struct(*[F.col("w")[c].alias(c) for c in ("fetched_at", "payload_id", "pos")])
+    return best.select(*keys, *[F.col("w")[c].alias(c) for c in BAR_FIELDS], mark.alias("mark"))
 
 
 def response_entries(classified: DataFrame) -> DataFrame:
@@ -271,8 +254,8 @@ def response_entries(classified: DataFrame) -> DataFrame:
         "reason",
         "pos",
         "date_key",
-        *[F.col("entry")[k].alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
-        F.when(F.col("entry").isNotNull(), _missing_fields(F.col("entry"))).alias("missing"),
+        *[_field(F.col("entry"), k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
+        F.when(F.col("pos").isNotNull(), _missing_fields(F.col("entry"))).alias("missing"),
     )
 
 

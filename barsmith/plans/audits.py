@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.columns import canonical_decimal_text
-from barsmith.schemas import BAR_FIELDS
+from barsmith.functions.columns import canonical_decimal_text, parse_decimal_text, parse_integer_text
+from barsmith.schemas import BAR_FIELDS, PRICE_FIELDS
 
 FIRST_RUN_DAY = dt.date(2026, 10, 1)
 LAST_RUN_DAY = dt.date(2026, 12, 31)
@@ -24,8 +24,8 @@ def vendor_revisions(lookback: DataFrame) -> DataFrame:
     A key polled many times a day is therefore reduced before its shuffle.
     """
     canon = [canonical_decimal_text(F.col(c)).alias(c) for c in BAR_FIELDS]
-    typed = lookback.select("symbol", "date", "payload_id", "pos", "fetched_at", *canon)
-    parsed = typed.filter(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in BAR_FIELDS]))
+    storable = [parse_decimal_text(F.col(c)).isNotNull() for c in PRICE_FIELDS] + [parse_integer_text(F.col("volume")).isNotNull()]
+    parsed = lookback.filter(reduce(lambda a, b: a & b, storable)).select("symbol", "date", "payload_id", "pos", "fetched_at", *canon)
     per_record = parsed.groupBy("symbol", "date", "payload_id", "pos").agg(
         F.first("fetched_at").alias("fetched_at"), F.first(F.struct(*BAR_FIELDS)).alias("tuple")
     )

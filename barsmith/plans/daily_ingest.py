@@ -41,7 +41,7 @@ class IngestFrames:
 
 def ingest_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, persist: bool = False) -> IngestFrames:
     """Build the ingest plan for a set of landed responses."""
-    classified = ing.classify_responses(ing.validate_payloads(ing.spread_for_parse(payloads)), days)
+    classified = ing.classify_responses(ing.validate_payloads(payloads), days)
     entries = ing.response_entries(classified)
     if persist:
         entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,6 +81,31 @@ class IngestOutcome:
     failed_runs_dir: str
 
 
+def newer_than_stored(winners: DataFrame, marks_dir: str) -> DataFrame:
+    """Winners that no later fetch has already replaced in the table."""
+    if not table_exists(winners.sparkSession, marks_dir):
+        return winners
+    stored = read_table(winners.sparkSession, marks_dir).withColumnRenamed("mark", "stored")
+    joined = winners.join(stored, ["symbol", "date"], "left")
+    return joined.filter(F.coalesce(F.col("mark") >= F.col("stored"), F.lit(True))).drop("stored")
+
+
+def keep_marks(winners: DataFrame, marks_dir: str) -> None:
+    """Remember which fetch each bar came from."""
+    marks = winners.select("symbol", "date", "mark")
+    if table_exists(winners.sparkSession, marks_dir):
+        older = read_table(winners.sparkSession, marks_dir)
+        marks = older.join(marks, ["symbol", "date"], "left_anti").unionByName(marks)
+    write_table(marks, marks_dir)
+
+
+def add_rows(rows: DataFrame, table_dir: str, keys: list[str]) -> None:
+    """Add rows to a report table; those it already has count once."""
+    if table_exists(rows.sparkSession, table_dir):
+        rows = read_table(rows.sparkSession, table_dir).unionByName(rows).dropDuplicates(keys)
+    write_table(rows, table_dir)
+
+
 def run_ingest(
     payloads: DataFrame,
     table_dir: str,
@@ -94,10 +119,11 @@ def run_ingest(
 
     The table starts from its latest committed version, else from ``start``,
     else empty (created with its declared schema). Rejected responses and
-    the offending values of failed runs are written beside it as their own
-    tables. The new table is one all-or-nothing write; when no winner
-    exists nothing at all is written, and a rerun on the same input writes
-    the same rows. ``frames`` may carry an already built plan of the same
+    the offending values of failed runs are added to tables of their own
+    beside it, also when there is nothing to write to the bar table. The new
+    bar table is one all-or-nothing write, and a rerun on the same input
+    writes the same rows. The fetch that each bar came from is kept too, so
+    an older fetch that lands late never replaces a newer value. ``frames`` may carry an already built plan of the same
     payloads, so that callers can read further results from it; it is
     unpersisted at the end either way. With ``strict`` a value that cannot
     be stored refuses the whole batch with an error instead of dropping its
@@ -106,6 +132,8 @@ def run_ingest(
     spark = payloads.sparkSession
     if frames is None:
         frames = ingest_frames(payloads, days, price_scale, persist=True)
+    marks_dir = f"{table_dir}_marks"
+    frames.winners = newer_than_stored(frames.winners, marks_dir)
     # The winners feed the emptiness guard and three branches of the upsert.
     frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_dir = f"{table_dir}_rejects"
@@ -119,9 +147,10 @@ def run_ingest(
             if current is None:
                 current = spark.createDataFrame([], bar_schema(price_scale))
             load_batch(table_dir, fold_into(current, frames, price_scale), frames.coerced, offending)
+            keep_marks(frames.winners, marks_dir)
             return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
-        write_table(frames.rejects, quarantine_dir)
-        write_table(offending, failed_dir)
+        add_rows(frames.rejects, quarantine_dir, ["payload_id"])
+        add_rows(offending, failed_dir, ["payload_id", "pos", "field"])
         if frames.winners.isEmpty():
             return IngestOutcome(table_dir, False, quarantine_dir, failed_dir)
         if table_exists(spark, table_dir):
@@ -131,17 +160,13 @@ def run_ingest(
         else:
             current = ensure_table(spark, table_dir, bar_schema(price_scale))
         write_table(fold_into(current, frames, price_scale), table_dir)
+        keep_marks(frames.winners, marks_dir)
         return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
     finally:
         frames.winners.unpersist()
         frames.entries.unpersist()
 
 
-def ingest_pipeline(payloads: DataFrame, table_dir: str, start: DataFrame | None = None, **options) -> IngestOutcome:
-    """Landed responses to an updated raw bar table (see ``run_ingest``)."""
-    return run_ingest(payloads, table_dir, start=start, **options)
-
-
 # Runners over a data folder ------------------------------------------------
 
 
@@ -154,7 +179,7 @@ def _frames(spark: SparkSession, data_dir: str, price_scale: int = 0, through: d
 
 def run_validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed response classified as usable or not, with why."""
-    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads")))
+    v = ing.validate_payloads(load(spark, data_dir, "quote_payloads"))
     return v.select("payload_id", "symbol", "fetched_at", "status_code", "is_valid", "reason").dropDuplicates(["payload_id"])
 
 
@@ -169,7 +194,7 @@ def run_flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of a landed response are dropped after flattening, on the narrow
     records keyed by (payload_id, pos), so the raw bodies never shuffle.
     """
-    v = ing.validate_payloads(ing.spread_for_parse(load(spark, data_dir, "quote_payloads")))
+    v = ing.validate_payloads(load(spark, data_dir, "quote_payloads"))
     return ing.flatten_daily_series(v).dropDuplicates(["payload_id", "pos"])
 
 

@@ -10,16 +10,17 @@ FIELD_KEYS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 BAR_FIELDS = ("open", "high", "low", "close", "volume")
 PRICE_FIELDS = ("open", "high", "low", "close")
 
-# The body parsed only as far as the series: a map keeps repeated date keys
-# in text order, and an inner map tells an absent field from a JSON null.
-BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            SERIES_KEY,
-            T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())),
-        )
-    ]
-)
+def _body_schema(entry: T.DataType) -> T.ArrayType:
+    series = T.MapType(T.StringType(), entry)
+    return T.ArrayType(T.StructType([T.StructField(SERIES_KEY, series)]))
+
+
+# The body, wrapped in brackets, parsed only as far as the series: a map keeps
+# repeated date keys in text order, and an inner map tells an absent field
+# from a JSON null.
+BODY_SCHEMA = _body_schema(T.MapType(T.StringType(), T.StringType()))
+# The same for a series in which some entry is not an object.
+LOOSE_BODY_SCHEMA = _body_schema(T.StringType())
 
 QUOTE_PAYLOADS = T.StructType(
     [

@@ -12,22 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.schemas import QUOTE_PAYLOADS
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed responses with the declared envelope schema."""
-    return spark.read.schema(QUOTE_PAYLOADS).parquet(path)
+def read_payload_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Open landed response files as an unbounded stream.
 
-
-def read_payload_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, file_pattern: str | None = None
-) -> DataFrame:
-    """Open a landing folder as an unbounded stream of response files.
-
-    Files are picked up oldest first, so the stream follows landing order.
-    ``file_pattern`` restricts the stream to matching file names.
+    ``landing`` is a folder, or a pattern that matches files and folders of
+    files. Files are picked up oldest first, so the stream follows landing
+    order.
     """
     reader = spark.readStream.schema(QUOTE_PAYLOADS).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(folder)
+    return reader.parquet(landing)

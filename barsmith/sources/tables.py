@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from barsmith.schemas import MARKET_DATA
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"v(\d{6,})")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,7 +40,7 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
         return []
     found = []
     for status in fs.listStatus(jpath):
-        m = _VERSION.match(status.getPath().getName())
+        m = _VERSION.fullmatch(status.getPath().getName())
         if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)
@@ -79,12 +79,6 @@ def write_table(df: DataFrame, table_dir: str, partition_by: Iterable[str] = ())
     return path
 
 
-def materialize_table(df: DataFrame, table_dir: str) -> DataFrame:
-    """Replace a table with a query's full result and return the stored rows."""
-    path = write_table(df, table_dir)
-    return df.sparkSession.read.parquet(path)
-
-
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -96,18 +90,6 @@ def ensure_table(spark: SparkSession, table_dir: str, schema: T.StructType = MAR
     return read_table(spark, table_dir)
 
 
-def ensure_bar_table(spark: SparkSession, table_dir: str, price_scale: int = 0) -> DataFrame:
-    """Create the typed raw bar table if absent; leave an existing one alone."""
-    from barsmith.schemas import bar_schema
-
-    return ensure_table(spark, table_dir, bar_schema(price_scale))
-
-
-def scan_bars(spark: SparkSession, path: str, schema: T.StructType = MARKET_DATA) -> DataFrame:
-    """The seven raw bar columns of a Parquet path, with no filter."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def load_batch(target_dir: str, new_table: DataFrame, batch: DataFrame, bad_rows: DataFrame | None = None) -> bool:
     """Write ``new_table`` as the next version of ``target_dir``, or nothing.
 

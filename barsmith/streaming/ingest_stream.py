@@ -81,14 +81,13 @@ def start_stream_ingest(
     start: DataFrame | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ):
     """Start the streaming ingest; returns the running query.
 
-    ``landing`` is a folder of landed response files; progress is kept in
+    ``landing`` is a folder of landed response files or a pattern; progress is kept in
     ``<root>/checkpoint``.
     """
-    stream = read_payload_stream(spark, landing, files_per_batch, file_pattern)
+    stream = read_payload_stream(spark, landing, files_per_batch)
     writer = stream.writeStream.foreachBatch(StreamIngest(root, start)).option(
         "checkpointLocation", f"{root.rstrip('/')}/checkpoint"
     )
@@ -115,8 +114,5 @@ def run_stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every landed response into the bar table and return the table."""
     root = work_dir(spark, "stream")
     start = load(spark, data_dir, "market_data")
-    query = start_stream_ingest(spark, data_dir, root, start, file_pattern="quote_payloads.parquet")
-    query.awaitTermination()
-    return stream_table(spark, root, start)
-
-
+    # As a pattern, the path names the table whether it is one file or a folder of files.
+    return incremental_ingest(spark, f"{data_dir.rstrip('/')}/quote_payloads.parque[t]", root, start)

@@ -90,8 +90,8 @@ class Ingest:
             if series is not None:
                 for pos, (key, entry) in enumerate(series):
                     found = {}
-                    for k, v in entry:
-                        found.setdefault(k, v)
+                    for k, v in entry if isinstance(entry, Pairs) else ():
+                        found[k] = v
                     vals = {name: _text(found.get(k)) for k, name in FIELDS}
                     missing = [k for k, _ in FIELDS if k not in found]
                     entries.append((pos, key, vals, missing))
@@ -143,7 +143,7 @@ class Ingest:
         if not isinstance(doc, Pairs):
             return "unparsable", None
         series = [v for k, v in doc if k == SERIES]
-        if not series or not isinstance(series[-1], Pairs) or any(not isinstance(e, Pairs) for _, e in series[-1]):
+        if not series or not isinstance(series[-1], Pairs):
             return "no_series", None
         return None, series[-1]
 

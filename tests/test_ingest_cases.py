@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from barsmith.plans.audits import vendor_revisions
 from barsmith.plans.daily_ingest import ingest_frames, run_ingest
 from barsmith.schemas import QUOTE_PAYLOADS
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, write_table
 
 FETCH = dt.datetime(2024, 11, 14, 2, 0)
 
@@ -104,3 +105,59 @@ def test_fetch_coverage_edges(spark):
     responses = ing.responses_of(ing.response_entries(ing.classify_responses(ing.validate_payloads(spark.createDataFrame(rows, QUOTE_PAYLOADS)))))
     got = {(r["symbol"], r["run_date"]): (r["attempts"], r["last_status"]) for r in fetch_coverage(watch, responses).collect()}
     assert got == {("LATE", dt.date(2026, 12, 31)): (0, None)}
+
+
+GOOD = body([("2024-11-13", entry())])
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        (GOOD + " garbage", "unparsable"),
+        (GOOD + GOOD, "unparsable"),
+        (GOOD.replace('"', "'"), "unparsable"),
+        (f"[{GOOD}]", "unparsable"),
+        (f" \n{GOOD}\n", None),
+        ('{"Time Series (Daily)": "soon"}', "no_series"),
+        (body([("2024-11-13", None)]), "missing_field"),
+        (body([("2024-11-13", "n/a")]), "missing_field"),
+        (body([("2024-11-13", entry()), ("2024-06-03", "n/a")]), None),
+    ],
+)
+def test_reason_for_each_body(spark, text, reason):
+    frames = ingest_frames(spark.createDataFrame([(1, "X", FETCH, FETCH, 200, text)], QUOTE_PAYLOADS))
+    assert [r["reason"] for r in frames.responses.collect()] == [reason]
+
+
+@pytest.mark.parametrize(("field", "value"), [("4. close", "10.5\n"), ("5. volume", "9" * 25), ("1. open", " 1"), ("2. high", None)])
+def test_values_that_cannot_be_stored(spark, field, value):
+    frames = ingest_frames(spark.createDataFrame([(1, "X", FETCH, FETCH, 200, body([("2024-11-13", entry() | {field: value})]))], QUOTE_PAYLOADS))
+    assert [r["is_bad"] for r in frames.coerced.collect()] == [True]
+    assert vendor_revisions(frames.lookback).collect() == []
+
+
+def test_the_last_of_two_equal_fields_counts(spark):
+    text = GOOD.replace('"4. close": "10.0000"', '"4. close": "10.0000", "4. close": "12.0000"')
+    frames = ingest_frames(spark.createDataFrame([(1, "X", FETCH, FETCH, 200, text)], QUOTE_PAYLOADS))
+    assert [r["close"] for r in frames.winners.collect()] == [Decimal(12)]
+
+
+def test_an_older_fetch_that_lands_late_changes_nothing(spark, scratch):
+    landed = lambda pid, days, close, status=200: spark.createDataFrame(
+        [(pid, "X", FETCH + dt.timedelta(days=days), FETCH, status, body([("2024-11-13", entry(close))]))], QUOTE_PAYLOADS
+    )
+    table = f"{scratch}/bars"
+    closes = []
+    for payloads in (landed(1, 2, "7.0000"), landed(2, 0, "5.0000"), landed(3, 3, "8.0000"), landed(4, 4, "9.0000", 500), landed(5, 1, "6.0000")):
+        outcome = run_ingest(payloads, table)
+        closes.append([int(r["close"]) for r in read_table(spark, table).collect()])
+    assert closes == [[7], [7], [8], [8], [8]]
+    assert [r["payload_id"] for r in read_table(spark, outcome.quarantine_dir).collect()] == [4]
+
+
+def test_versions_go_on_after_six_digits(spark, scratch):
+    for n in (999_998, 999_999):
+        spark.range(n, n + 1).write.parquet(f"{scratch}/table/v{n:06d}")
+    write_table(spark.range(5, 6), f"{scratch}/table")
+    write_table(spark.range(6, 7), f"{scratch}/table")
+    assert [r["id"] for r in read_table(spark, f"{scratch}/table").collect()] == [6]

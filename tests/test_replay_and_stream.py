@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from barsmith.plans import replay as R
+from barsmith.plans.daily_ingest import run_ingest_daily_bars
 from barsmith.plans.inputs import load
-from barsmith.streaming.ingest_stream import start_stream_ingest, stream_table
+from barsmith.streaming.ingest_stream import run_stream_ingest_payloads, start_stream_ingest, stream_table
 from tests.brute_ingest import Ingest
 from tests.conftest import data_dir
 
@@ -109,3 +110,13 @@ def test_stream_equals_batch_across_restarts(spark, scratch, folder):
     start_stream_ingest(spark, landing, root, start, files_per_batch=1).awaitTermination()
     got = {(r["symbol"], r["date"]): tuple(r[c] for c in VALUES) for r in stream_table(spark, root, start).collect()}
     assert got == model.table
+
+
+def test_stream_reads_a_table_of_one_file_or_of_part_files(spark, scratch):
+    source = data_dir("sf0.001")
+    bars = load(spark, source, "market_data")
+    bars.write.parquet(f"{scratch}/market_data.parquet")
+    load(spark, source, "quote_payloads").repartition(3).write.parquet(f"{scratch}/quote_payloads.parquet")
+    want = sorted(map(tuple, run_ingest_daily_bars(spark, source).collect()), key=str)
+    for folder in (source, scratch):
+        assert sorted(map(tuple, run_stream_ingest_payloads(spark, folder).collect()), key=str) == want
