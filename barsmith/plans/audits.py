@@ -19,14 +19,13 @@ def vendor_revisions(lookback: DataFrame) -> DataFrame:
     """(symbol, date) keys delivered with more than one distinct value tuple.
 
     Values compare as exact decimals as delivered (``426.50`` equals
-    ``426.5000``). Two aggregations, both with map-side partial aggregation:
-    first per (key, record) to drop copies of landed responses, then per key.
-    A key polled many times a day is therefore reduced before its shuffle.
+    ``426.5000``). One shuffle on the key serves all three aggregations: per
+    record to drop copies of landed responses, per value tuple, and per key.
     """
     canon = [canonical_decimal_text(F.col(c)).alias(c) for c in BAR_FIELDS]
     storable = [parse_decimal_text(F.col(c)).isNotNull() for c in PRICE_FIELDS] + [parse_integer_text(F.col("volume")).isNotNull()]
     parsed = lookback.filter(reduce(lambda a, b: a & b, storable)).select("symbol", "date", "payload_id", "pos", "fetched_at", *canon)
-    per_record = parsed.groupBy("symbol", "date", "payload_id", "pos").agg(
+    per_record = parsed.repartition("symbol", "date").groupBy("symbol", "date", "payload_id", "pos").agg(
         F.first("fetched_at").alias("fetched_at"), F.first(F.struct(*BAR_FIELDS)).alias("tuple")
     )
     per_tuple = per_record.groupBy("symbol", "date", "tuple").agg(
