@@ -42,11 +42,15 @@ def _missing_fields(entry: Column) -> Column:
     return F.filter(F.array(*[F.lit(k) for k in FIELD_KEYS]), lambda k: ~F.coalesce(F.map_contains_key(entry, k), F.lit(False)))
 
 
-def _field(entry: Column, key: str) -> Column:
-    """Value of an entry's field; the last one where the field is written twice."""
-    keys = F.map_keys(entry)
+def _field(key: str) -> Column:
+    """Value of a field of ``entry``; the last one where the field is written twice.
+
+    An entry that has more than the five fields, less those ``missing``, is
+    searched from its end; others are the rule and take a plain look-up.
+    """
+    entry = F.col("entry")
     last = F.get(F.filter(F.reverse(F.map_entries(entry)), lambda e: e["key"] == key), F.lit(0))["value"]
-    return F.when(F.size(keys) > F.size(F.array_distinct(keys)), last).otherwise(entry[key])
+    return F.when(F.size(entry) + F.size("missing") > len(FIELD_KEYS), last).otherwise(entry[key])
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -107,17 +111,20 @@ def flatten_daily_series(validated: DataFrame) -> DataFrame:
     keys included. ``pos`` is the entry's position in the body text; the five
     fields stay text (NULL when absent or JSON null); ``missing`` lists the
     absent field names."""
-    exploded = validated.filter(F.col("is_valid")).select(
-        "payload_id", "symbol", "fetched_at", F.posexplode("series").alias("pos", "date_key", "entry")
+    # A condition inside the generator, not a filter, which would parse the body a second time.
+    series = F.when(F.col("is_valid"), F.col("series"))
+    exploded = validated.select(
+        "payload_id", "symbol", "fetched_at", F.posexplode(series).alias("pos", "date_key", "entry")
     )
+    exploded = exploded.withColumn("missing", _missing_fields(F.col("entry")))
     return exploded.select(
         "payload_id",
         "symbol",
         "fetched_at",
         "pos",
         "date_key",
-        *[_field(F.col("entry"), k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
-        _missing_fields(F.col("entry")).alias("missing"),
+        *[_field(k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
+        "missing",
     )
 
 
@@ -249,13 +256,14 @@ def response_entries(classified: DataFrame) -> DataFrame:
     )
     rows = F.when(F.coalesce(F.size(series), F.lit(0)) > 0, entry_rows).otherwise(no_entry)
     exploded = classified.select(*ENVELOPE, F.inline(rows))
+    exploded = exploded.withColumn("missing", F.when(F.col("pos").isNotNull(), _missing_fields(F.col("entry"))))
     return exploded.select(
         *ENVELOPE,
         "reason",
         "pos",
         "date_key",
-        *[_field(F.col("entry"), k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
-        F.when(F.col("pos").isNotNull(), _missing_fields(F.col("entry"))).alias("missing"),
+        *[_field(k).alias(name) for k, name in zip(FIELD_KEYS, BAR_FIELDS)],
+        "missing",
     )
 
 
