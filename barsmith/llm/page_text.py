@@ -4,10 +4,12 @@ The pages of a host are merged into one tree: blocks with the same chain of
 elements and classes are one node. What such a node says on many pages, like a
 menu or a footer, is boilerplate; what differs from page to page is content.
 A node's importance is one minus the normalised entropy of its sentences over
-the pages. As a young host has few pages to compare, the tree of all hosts
-together is consulted too, and the lower importance counts.
+the pages, where every different sentence weighs the same: an article that many
+pages copy is one article. As a young host has few pages to compare, the tree of
+all hosts together is consulted too, and the lower importance counts.
 
-Nodes below the threshold are cut from every page. So are nodes whose element
+Nodes below the threshold are cut from every page, except within ``article`` and
+``main`` elements, whose text is content however often it repeats. So are nodes whose element
 or class says that they are no article text, which entropy cannot see: scripts,
 forms, or comments that readers wrote.
 """
@@ -46,6 +48,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind closes.
 SELF_CLOSING = set("p li dt dd tr td th option".split())
+ARTICLE_ELEMENTS = ("article", "main")
 NO_ARTICLE_ELEMENTS = set("nav footer aside form head select button dialog menu object canvas audio video".split())
 NO_ARTICLE_ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer"
@@ -62,6 +65,7 @@ class Block:
 
     node: int
     text: str
+    in_article: bool
 
 
 @lru_cache(maxsize=100_000)
@@ -76,8 +80,8 @@ def _style(tag: str, roles: str) -> str:
 
 def _no_article(tag: str, roles: str, inside: list[tuple[str, str, bool]]) -> bool:
     if tag == "header":  # an article may have a header of its own
-        return not any(t in ("article", "main") for t, _, _ in inside)
-    return tag in NO_ARTICLE_ELEMENTS or bool(roles and tag not in ("html", "body", "article", "main") and NO_ARTICLE_ROLES.search(roles))
+        return not any(t in ARTICLE_ELEMENTS for t, _, _ in inside)
+    return tag in NO_ARTICLE_ELEMENTS or bool(roles and tag not in ("html", "body", *ARTICLE_ELEMENTS) and NO_ARTICLE_ROLES.search(roles))
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -88,7 +92,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not any(skip for _, _, skip in open_elements):
-            blocks.append(Block(node_id(tuple(style for _, style, _ in open_elements)), text))
+            in_article = any(tag in ARTICLE_ELEMENTS for tag, _, _ in open_elements)
+            blocks.append(Block(node_id(tuple(style for _, style, _ in open_elements)), text, in_article))
 
     at = 0
     for token in TOKENS.finditer(page):
@@ -123,11 +128,13 @@ def _close(open_elements: list[tuple[str, str, bool]], tag: str) -> None:
 
 
 def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every node of a page, the hashes of its sentences, and one row with none."""
+    """For every node of a page outside its article, the hashes of its sentences, and one row with none."""
     for rows, pages in text_slices(batches, "text"):
         found = {}
         for row, (host, page) in enumerate(zip(rows.column("host").to_pylist(), pages, strict=True)):
             for block in page_blocks((page or b"").decode()):
+                if block.in_article:
+                    continue
                 found[row, host, block.node, None] = True
                 for sentence in SENTENCE_ENDS.split(block.text):
                     if sentence.strip():
@@ -142,11 +149,10 @@ def _importance(counted: DataFrame, *keys: str) -> DataFrame:
     """Importance of each node from ``pages``, the number of pages that hold each sentence."""
     said = F.col("sentence").isNotNull()
     sums = counted.groupBy(*keys).agg(
-        F.sum(F.when(said, F.col("pages") * F.ln("pages"))).alias("repeated"),
-        F.sum(F.when(said, F.col("pages"))).alias("sentences"),
+        F.avg(F.when(said, F.ln("pages"))).alias("repeated"),
         F.max(F.when(~said, F.col("pages"))).alias("tree_pages"),
     )
-    importance = 1 - F.col("repeated") / F.col("sentences") / F.ln("tree_pages")
+    importance = 1 - F.col("repeated") / F.ln("tree_pages")
     return sums.select(*keys, F.when(F.col("tree_pages") >= MIN_PAGES, importance).alias("importance"))
 
 
@@ -187,5 +193,5 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, cut in zip(pages, rows.column("cut").to_pylist(), strict=True):
             cut = set(cut or ())
-            texts.append(" ".join(b.text for b in page_blocks((page or b"").decode()) if b.node not in cut))
+            texts.append(" ".join(b.text for b in page_blocks((page or b"").decode()) if b.in_article or b.node not in cut))
         yield batch(rows.column("row"), text=pa.array(texts, pa.string()))

@@ -29,6 +29,20 @@ def test_boilerplate_goes_and_articles_stay(spark):
     assert found[0].row.text == "clash"
 
 
+def test_articles_that_half_of_the_pages_copy_stay(spark):
+    rng = random.Random(3)
+    copied, *others = [". ".join(prose(rng, 12) for _ in range(6)) for _ in range(6)]
+    stories = [copied] * 5 + others
+    rows = []
+    for host, story_tag in (("a", "div"), ("b", "article"), ("c", "main")):
+        for i, story in enumerate(stories):
+            page = f"<div class=top>Home. News. Sport</div><{story_tag}><p>{story}</p></{story_tag}><div class=end>All rights reserved</div>"
+            rows.append((len(rows), f"https://{host}.example.com/{i}", page, story))
+    rows += [(len(rows) + i, f"https://d.example.com/{i}", f"<article><p>{copied}</p></article>", copied) for i in range(10)]
+    found = extract_page_text(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.row.page_id: r.text for r in found} == {i: text for i, _, _, text in rows}
+
+
 def test_markup_that_is_no_article_text():
     page = """<!DOCTYPE html><head><title>t</title><style>p{}</style></head><body><header>top</header><form>f<p>g</p></form>
     <script>var a = "</p>";</script><article><header><h1>Title</h1></header><p>First &lt;line&gt;<p>Second<ul><li>x<li>y</ul>
