@@ -11,7 +11,10 @@ all hosts together is consulted too, and the lower importance counts.
 Nodes below the threshold are cut from every page, except within ``article`` and
 ``main`` elements, whose text is content however often it repeats. So are nodes whose element
 or class says that they are no article text, which entropy cannot see: scripts,
-forms, or comments that readers wrote.
+forms, or comments that readers wrote. Such a mark does not hide the article of a
+page: where marked elements lie around every ``article`` and ``main`` element,
+those within the fewest are the page's own, and a form around the whole page
+counts as no form.
 """
 
 from __future__ import annotations
@@ -56,6 +59,19 @@ NO_ARTICLE_ROLES = re.compile(
     r"|sidebar|signup|social|sponsored|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say how a page is laid out, and not what the element holds.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S*[_-](?:has|with|without|no)[_-]sidebars?\S*|\S*sidebars?[_-](?:wrap|wrapper|layout)\S*)",
+    re.IGNORECASE,
+)
+#: Marked elements and roles that often hold articles of their own, such as teasers and readers' comments.
+OTHER_ARTICLES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|aside|comments?|complementary|contentinfo|disqus|footer|menu|nav|navbar|navigation"
+    r"|promo|related|replies|sidebar|sponsored)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+#: How an element is marked, if at all.
+FORM, NO_ARTICLE, OTHERS = 1, 2, 3
 SENTENCE_ENDS = re.compile(r"[.!?:;|·•]+")
 
 
@@ -78,22 +94,44 @@ def _style(tag: str, roles: str) -> str:
     return f"{tag}.{re.sub('[0-9]+', '', roles)}" if roles else tag
 
 
-def _no_article(tag: str, roles: str, inside: list[tuple[str, str, bool]]) -> bool:
+@lru_cache(maxsize=100_000)
+def _marked_roles(roles: str) -> int:
+    """How the names in an element's class, id and role mark it; 0 if they do not."""
+    roles = LAYOUT_NAMES.sub("", roles)
+    if not NO_ARTICLE_ROLES.search(roles):
+        return 0
+    return OTHERS if OTHER_ARTICLES.search(roles) else NO_ARTICLE
+
+
+def _mark(tag: str, roles: str, inside: list[tuple[str, str, int]]) -> int:
     if tag == "header":  # an article may have a header of its own
-        return not any(t in ARTICLE_ELEMENTS for t, _, _ in inside)
-    return tag in NO_ARTICLE_ELEMENTS or bool(roles and tag not in ("html", "body", *ARTICLE_ELEMENTS) and NO_ARTICLE_ROLES.search(roles))
+        return 0 if any(t in ARTICLE_ELEMENTS for t, _, _ in inside) else NO_ARTICLE
+    by_roles = _marked_roles(roles) if roles and tag not in ("html", "body", *ARTICLE_ELEMENTS) else 0
+    if tag == "form":
+        return FORM
+    if tag in NO_ARTICLE_ELEMENTS:
+        return OTHERS if OTHER_ARTICLES.search(tag) else max(NO_ARTICLE, by_roles)
+    return by_roles
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text of one page in order, without those that are marked as no article text."""
-    blocks, parts, open_elements = [], [], []
+    found, parts, open_elements = [], [], []
+    form_around_all = True
 
     def close_block() -> None:
+        nonlocal form_around_all
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(skip for _, _, skip in open_elements):
-            in_article = any(tag in ARTICLE_ELEMENTS for tag, _, _ in open_elements)
-            blocks.append(Block(node_id(tuple(style for _, style, _ in open_elements)), text, in_article))
+        if not text:
+            return
+        marks = [mark for _, _, mark in open_elements]
+        form_around_all = form_around_all and FORM in marks
+        article = max((i for i, (tag, _, _) in enumerate(open_elements) if tag in ARTICLE_ELEMENTS), default=-1)
+        within = marks[article + 1 :]
+        if NO_ARTICLE not in within and OTHERS not in within:
+            block = Block(node_id(tuple(style for _, style, _ in open_elements)), text, article >= 0)
+            found.append((block, FORM in within, marks[: article + 1].count(OTHERS)))
 
     at = 0
     for token in TOKENS.finditer(page):
@@ -105,19 +143,21 @@ def page_blocks(page: str) -> list[Block]:
         if not tag or tag in VOID - {"hr"}:
             continue
         roles = " ".join(x for found in ROLES.findall(token["attributes"]) for x in found if x) if token["attributes"] else ""
-        if tag in INLINE and not (roles and NO_ARTICLE_ROLES.search(roles)) and not any(t == tag for t, _, _ in open_elements):
+        if tag in INLINE and not (roles and _marked_roles(roles)) and not any(t == tag for t, _, _ in open_elements):
             continue
         close_block()
         if token["end"] or tag in SELF_CLOSING:
             _close(open_elements, tag)
         if not token["end"] and tag != "hr":
-            open_elements.append((tag, _style(tag, roles), _no_article(tag, roles, open_elements)))
+            open_elements.append((tag, _style(tag, roles), _mark(tag, roles, open_elements)))
     parts.append(page[at:])
     close_block()
-    return blocks
+    kept = [(block, others) for block, in_form, others in found if form_around_all or not in_form]
+    fewest = min((others for block, others in kept if block.in_article), default=0)
+    return [block for block, others in kept if not block.in_article or others == fewest]
 
 
-def _close(open_elements: list[tuple[str, str, bool]], tag: str) -> None:
+def _close(open_elements: list[tuple[str, str, int]], tag: str) -> None:
     """Close the innermost open element of a kind and all within it; items of an outer list stay open."""
     for i in range(len(open_elements) - 1, -1, -1):
         if open_elements[i][0] == tag:

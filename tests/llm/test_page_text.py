@@ -50,5 +50,19 @@ def test_markup_that_is_no_article_text():
     assert [b.text for b in page_blocks(page)] == ["Title", "First <line>", "Second", "x", "y"]
 
 
+def test_marked_elements_around_the_article_do_not_hide_it():
+    def texts(page):
+        return [b.text for b in page_blocks(page)]
+
+    comments = '<div id="comments"><article>I agree</article></div>'
+    assert texts(f'<div class="content-sidebar-wrap"><main>Story{comments}</main><aside>more</aside></div>') == ["Story"]
+    assert texts('<div class="layout has-sidebar"><p>Story</p></div><div class="sidebar">more</div>') == ["Story"]
+    assert texts(f'<div class="page sidebar"><nav>Home</nav><article>Story{comments}</article></div>') == ["Story"]
+    assert texts('<main><h1>Title</h1><form class="search-widget"><article>Story</article></form></main>') == ["Title", "Story"]
+    assert texts(f"<main>Story</main><aside><article>teaser</article></aside>{comments}") == ["Story"]
+    assert texts('<body><form id="aspnetForm"><div class="menu">Home</div><div>Story</div></form></body>') == ["Story"]
+    assert texts("<body><div>Story</div><form>Your name</form></body>") == ["Story"]
+
+
 def test_no_pages(spark):
     assert extract_page_text(spark.createDataFrame([], COLUMNS)).collect() == []
