@@ -4,7 +4,7 @@ Patterns propose candidates: long strings without blanks, values assigned to a
 credential-like name, and private key blocks. Most long strings are no secret,
 so a random forest judges each candidate by its length, its character
 transitions, how much of it dictionary words cover, whether it is part of a
-path, and the words beside it. The forest is trained from labelled findings.
+path, whether it only stands for a value, and the words beside it. The forest is trained from labelled findings.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ MASK = "[secret removed]"
 CANDIDATES = re.compile(
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----"
     r"|(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}"
-    r"|(?i:(?<=password=)|(?<=password: )|(?<=passwd=)|(?<=secret=)|(?<=secret: )|(?<=token=)|(?<=api_key=))[^\s\"'<>]{6,}",
+    r"|(?i:(?<=password=)|(?<=password: )|(?<=passwd=)|(?<=secret=)|(?<=secret: )|(?<=token=)|(?<=api_key=))(?P<assigned>[^\s\"'<>]{6,})",
     re.DOTALL,
 )
+ASSIGNED_AFTER_COLON = re.compile(r"(?i)(?:password|secret): ")
 
 #: Beginnings of keys that well-known services issue.
 ISSUED = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "rk_live_", "xoxb-", "xoxp-", "npm_", "SG.")
@@ -45,6 +46,12 @@ DICTIONARY = re.compile(
     r"|property|report|request|resource|response|result|sample|section|server|service|session|source|static|status|string|style"
     r"|system|table|template|test|thread|type|update|upload|user|value|version|view|widget|window)"
 )
+#: What stands where a credential would: a remark on it, a type, or code that fetches it.
+STAND_INS = re.compile(
+    r"(?i)(?:required|optional|invalid|incorrect|missing|expired|changed?|reset|forgotten|hidden|unknown|protected|disabled|enabled|string"
+    r"|integer|boolean|number|undefined|default|please|enter|your|must|should|cannot|needed|redacted|removed|example)\b"
+    r"|[\[({<$%*]|[a-z_][\w.]*[(\[]|(?:self|this|config|settings|process|os|env|args|request|options|params)\."
+)
 CLASSES = str.maketrans(
     {**dict.fromkeys(string.ascii_lowercase, "a"), **dict.fromkeys(string.ascii_uppercase, "A"), **dict.fromkeys(string.digits, "0")}
 )
@@ -58,7 +65,7 @@ def is_plain_word(text: str) -> bool:
 
 def may_hold_candidates(text: str) -> bool:
     """A quick look that rules out most prose before the patterns run."""
-    if "=" in text or "PRIVATE KEY" in text or "password: " in text or "secret: " in text:
+    if "=" in text or "PRIVATE KEY" in text or ASSIGNED_AFTER_COLON.search(text):
         return True
     return any(len(w) >= 16 and not is_plain_word(w.strip(".,;:!?")) for w in text.split())
 
@@ -90,6 +97,7 @@ def describe(found: str, before: str, after: str) -> list[float]:
         float(len(OTHER_WORDS.findall(before))),
         float(re.search(r"[=:]\s*[\"']?$", before) is not None),
         float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
+        float(STAND_INS.match(text) is not None),
         float("@" in after[:30].split(" ")[0] or "@" in around),
     ]
 
@@ -109,12 +117,16 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
     names = ["account", "report", "image", "session", "user", "order", "template", "module", "version", "client"]
     credential = lambda: rng.choice(["password", "secret", "token", "api_key", "access_key", "auth_token", "client_secret", "Authorization"])
     sign = lambda: rng.choice(["=", " = ", ": ", "="])
+    stand_ins = "required optional invalid incorrect missing expired changed string undefined your_password <password> ${SECRET} ******** [redacted]".split()
+    calls = ["getToken()", "os.environ['KEY']", "config.secret", "self.password", "request.token", "read_secret(path)", "process.env.TOKEN"]
     secrets = [
         lambda: (f"{credential()}{sign()}", hexes(rng.choice([16, 20, 24, 32, 40, 64]))),
         lambda: (f'{credential()}{sign()}"', mixed(rng.randint(16, 48), "_-")),
         lambda: (f"{words(2)} ", "AKIA" + capitals(16)),
         lambda: (f"{words(1)} ", rng.choice(["ghp_", "glpat-", "sk_live_", "npm_", "AIza"]) + mixed(rng.randint(20, 36))),
-        lambda: ("password=", mixed(rng.randint(8, 15), "!$%")),
+        lambda: (f"{credential()}{sign()}", mixed(rng.randint(8, 15), "!$%&#")),
+        lambda: (f"{credential()}{sign()}", (word() + word() + word() + "xyz")[: rng.randint(8, 24)]),
+        lambda: (f"{credential()}{sign()}", f"{word().title()}{word()}{rng.randint(1, 9999)}{rng.choice(['', '!', '&3', '#', '$x'])}"),
         lambda: ("\n", f"-----BEGIN PRIVATE KEY-----\n{mixed(400, '+/')}\n-----END PRIVATE KEY-----"),
     ]
     others = [
@@ -125,6 +137,7 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
         lambda: (f"https://{word()}.example.com/", "/".join(rng.choices(names, k=3)) + f"/{rng.randint(1, 9999)}"),
         lambda: (f"{words(2)} ", "_".join(rng.choices(names, k=rng.randint(2, 4))) + str(rng.randint(1, 99))),
         lambda: (f"{words(2)} ", "".join(word().title() for _ in range(4)) + str(rng.randint(1, 99)) + "abcd"),
+        lambda: (f"{credential()}{sign()}", rng.choice(stand_ins + calls)),
         lambda: ("data:image/png;base64,", mixed(rng.randint(100, 900), "+/")),
     ]
     found = []
@@ -154,7 +167,7 @@ def scan_text(text: str, model: Forest) -> list[Finding]:
     """All candidates of a text with the probability that each is a secret."""
     if not may_hold_candidates(text):
         return []
-    places = [m.span() for m in CANDIDATES.finditer(text) if not is_plain_word(m[0])]
+    places = [m.span() for m in CANDIDATES.finditer(text) if m["assigned"] or not is_plain_word(m[0])]
     if not places:
         return []
     scores = model.predict(np.array([describe(*surroundings(text, *p)) for p in places]))
