@@ -26,13 +26,20 @@ from barsmith.llm.tables import batch, row_schema, rows_with_text, text_slices
 
 MASK = "[secret removed]"
 
-CANDIDATES = re.compile(
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}"
-    r"|(?i:(?<=password=)|(?<=password: )|(?<=passwd=)|(?<=secret=)|(?<=secret: )|(?<=token=)|(?<=api_key=))(?P<assigned>[^\s\"'<>]{6,})",
-    re.DOTALL,
+KEY_BLOCKS = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.DOTALL)
+LONG_STRINGS = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}")
+#: A name and the sign that assigns a value to it.
+ASSIGNED_NAMES = re.compile(
+    r"(?<![\w.\-])(?P<name>(?:(?i:api|access|private|secret) (?=(?i:key)))?+[\w.\-]++)[\"'\])]{0,2}[^\S\n]*+(?::=|=>|==?|:)[^\S\n]*+"
+)
+#: A value: all between quotes, or up to a blank, a closing quote, a tag, or the next setting.
+VALUES = re.compile(
+    r"(?:(?i:bearer|basic|token) +)?+(?:\"(?P<double>(?:[^\"\\\n]|\\.){6,}+)\"|'(?P<single>(?:[^'\\\n]|\\.){6,}+)'"
+    r"|[\"'`]?+(?P<bare>(?:[^\s\"'`<&;]|[\"'`](?=\w)|<(?!/?[A-Za-z!])|&(?![\w.\-]+=)|;(?!\s|[\w.\- ]+=|\Z)){6,}+))"
+)
+CREDENTIAL_NAMES = re.compile(
+    r"(?i)passw|passphrase|pwd|secret(?!ar)|token(?!i[sz])|(?:api|access|private).?key|credential|auth(?!or(?!i[sz]ation))|bearer"
 )
-ASSIGNED_AFTER_COLON = re.compile(r"(?i)(?:password|secret): ")
 
 #: Beginnings of keys that well-known services issue.
 ISSUED = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "rk_live_", "xoxb-", "xoxp-", "npm_", "SG.")
@@ -65,11 +72,38 @@ def is_plain_word(text: str) -> bool:
 
 def may_hold_candidates(text: str) -> bool:
     """A quick look that rules out most prose before the patterns run."""
-    if "=" in text or "PRIVATE KEY" in text or ASSIGNED_AFTER_COLON.search(text):
+    if "=" in text or "PRIVATE KEY" in text or (":" in text and CREDENTIAL_NAMES.search(text)):
         return True
     return any(len(w) >= 16 and not is_plain_word(w.strip(".,;:!?")) for w in text.split())
 
 
+def find_candidates(text: str) -> list[tuple[int, int]]:
+    """Places of key blocks, of values assigned to credential names, and of long strings between them."""
+    places = [m.span() for m in KEY_BLOCKS.finditer(text)]
+    for start, end in _gaps(places, len(text)):
+        places += _assigned_values(text, start, end)
+    for start, end in _gaps(places, len(text)):
+        places += [m.span() for m in LONG_STRINGS.finditer(text, start, end) if not is_plain_word(m[0])]
+    return sorted(places)
+
+
+def _gaps(places: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    places = sorted(places)
+    return list(zip([0, *(end for _, end in places)], [*(start for start, _ in places), length], strict=True))
+
+
+def _assigned_values(text: str, at: int, end: int) -> Iterator[tuple[int, int]]:
+    while name := ASSIGNED_NAMES.search(text, at, end):
+        at = name.end()
+        if CREDENTIAL_NAMES.search(name["name"]) and (value := VALUES.match(text, at, end)):
+            at = value.end()
+            kind = value.lastgroup
+            # a point or comma after a bare value belongs to the sentence
+            length = len(value[kind].rstrip(".,:") if kind == "bare" else value[kind])
+            if length:
+                yield value.start(kind), value.start(kind) + length
+
+
 def describe(found: str, before: str, after: str) -> list[float]:
     """Numbers that describe one candidate and its surroundings.
 
@@ -116,7 +150,7 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
     words = lambda k: " ".join(word() for _ in range(k))
     names = ["account", "report", "image", "session", "user", "order", "template", "module", "version", "client"]
     credential = lambda: rng.choice(["password", "secret", "token", "api_key", "access_key", "auth_token", "client_secret", "Authorization"])
-    sign = lambda: rng.choice(["=", " = ", ": ", "="])
+    sign = lambda: rng.choice(["=", " = ", ": ", "=", '="', ' = "', '": "'])
     stand_ins = "required optional invalid incorrect missing expired changed string undefined your_password <password> ${SECRET} ******** [redacted]".split()
     calls = ["getToken()", "os.environ['KEY']", "config.secret", "self.password", "request.token", "read_secret(path)", "process.env.TOKEN"]
     secrets = [
@@ -127,6 +161,7 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
         lambda: (f"{credential()}{sign()}", mixed(rng.randint(8, 15), "!$%&#")),
         lambda: (f"{credential()}{sign()}", (word() + word() + word() + "xyz")[: rng.randint(8, 24)]),
         lambda: (f"{credential()}{sign()}", f"{word().title()}{word()}{rng.randint(1, 9999)}{rng.choice(['', '!', '&3', '#', '$x'])}"),
+        lambda: (f"https://{word()}.example.com/{rng.choice(['', rng.choice(names)])}?{credential()}=", mixed(rng.randint(8, 40))),
         lambda: ("\n", f"-----BEGIN PRIVATE KEY-----\n{mixed(400, '+/')}\n-----END PRIVATE KEY-----"),
     ]
     others = [
@@ -167,7 +202,7 @@ def scan_text(text: str, model: Forest) -> list[Finding]:
     """All candidates of a text with the probability that each is a secret."""
     if not may_hold_candidates(text):
         return []
-    places = [m.span() for m in CANDIDATES.finditer(text) if m["assigned"] or not is_plain_word(m[0])]
+    places = find_candidates(text)
     if not places:
         return []
     scores = model.predict(np.array([describe(*surroundings(text, *p)) for p in places]))
