@@ -15,6 +15,7 @@ from barsmith.llm.repeated_passages import remove_repeats
 from barsmith.llm.secrets import scan_secrets, train_secret_model
 from barsmith.llm.similar_texts import group_similar_texts
 from barsmith.llm.toxicity import fit_toxicity, score_toxicity
+from barsmith.llm.whitening import whiten
 from barsmith.plans.inputs import load
 
 
@@ -116,3 +117,18 @@ def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of all web pages."""
     found = extract_page_text(load(spark, data_dir, "pages"))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings; one row for each vector and component."""
+    white = whiten(load(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    parts = white.select("*", F.posexplode("whitened").alias("place", "value"))
+    return parts.select(
+        "row.vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", "place").alias("explained"),
+        "identity_error",
+    )
