@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.llm.collocations import mine_collocations
 from barsmith.llm.contamination import find_benchmark_passages
 from barsmith.llm.importance import resample_by_importance
 from barsmith.llm.licenses import find_licenses, train_license_model
@@ -132,3 +133,8 @@ def run_whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("explained", "place").alias("explained"),
         "identity_error",
     )
+
+
+def run_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the best phrases of two to four words of each language in all documents."""
+    return mine_collocations(load(spark, data_dir, "documents"))
