@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.collocations import mine_collocations
 from barsmith.llm.contamination import find_benchmark_passages
+from barsmith.llm.hyperminhash import find_near_duplicates
 from barsmith.llm.importance import resample_by_importance
 from barsmith.llm.licenses import find_licenses, train_license_model
 from barsmith.llm.mixing import mix_sources
@@ -138,3 +139,9 @@ def run_whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best phrases of two to four words of each language in all documents."""
     return mine_collocations(load(spark, data_dir, "documents"))
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by their four-word shingles; one document of each group is kept."""
+    found = find_near_duplicates(load(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
