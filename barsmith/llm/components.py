@@ -37,7 +37,8 @@ def _checksum(links: DataFrame) -> tuple:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
+    # Written first, so that the join can split a node with very many neighbours.
+    least = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")), "smallest-neighbours")
     larger = both.where("near > node").join(least, "node")
     return larger.select(F.col("near").alias("node"), F.col("least").alias("near")).distinct()
 

@@ -13,8 +13,7 @@ shingles reaches a threshold (0.8). The work has four steps:
    compared. A bitmap of each set bounds the overlap from above; pairs that
    pass get an exact intersection of the sorted arrays. Pairs that are
    already connected are skipped, so a large group of near copies costs few
-   exact checks. A tile above ``TILE_SHINGLES`` is split into blocks that meet
-   pairwise, so no task holds more than two blocks.
+   exact checks. ``tiles`` says how a tile too large for a task is split.
 4. The links that connect each tile are joined into components.
 
 Two texts at exactly the threshold miss each other with a chance below
@@ -31,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.components import connected_components
 from barsmith.llm.tables import stored, text_slices
+from barsmith.llm.tiles import Groups, connect_texts, overlap
 from barsmith.llm.words import hash_words, mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -40,8 +39,6 @@ SIMILAR_PERCENT = 80
 PARTS = 36
 PART_HASHES = 3
 SMALL_SET = 12
-#: Most shingles in one block of a tile: 8 bytes each.
-TILE_SHINGLES = 2_000_000
 
 _PART_STARTS = np.array([(i << 64) // PARTS for i in range(PARTS)], dtype=np.uint64)
 
@@ -77,17 +74,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-class _Groups:
-    """Disjoint groups of a tile's texts; the first member names the group."""
-
-    def __init__(self, n: int) -> None:
-        self.of = np.arange(n)
-
-    def join(self, a: int, b: int) -> None:
-        low, high = sorted((self.of[a], self.of[b]))
-        self.of[self.of == high] = low
-
-
 def _bitmaps(sets: list[np.ndarray], widest: int) -> np.ndarray:
     """One row of bits per set, about eight bits for each shingle of the widest set."""
     bits = 1 << max(6, int(widest * 8 - 1).bit_length())
@@ -101,24 +87,16 @@ def _bitmaps(sets: list[np.ndarray], widest: int) -> np.ndarray:
     return maps.view(np.uint64)
 
 
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two sorted arrays."""
-    small, large = (a, b) if len(a) <= len(b) else (b, a)
-    place = np.searchsorted(large, small)
-    place[place == len(large)] = 0
-    return int(np.count_nonzero(large[place] == small))
-
+def connect_sets(sets: list[np.ndarray], labels: np.ndarray | None = None) -> np.ndarray:
+    """Group sets connected by links; returns each set's group, named by one of its members.
 
-def connect_sets(sets: list[np.ndarray]) -> np.ndarray:
-    """Group sets connected by links; returns each set's group, named by its first member.
-
-    Every pair that ends up in different groups has been ruled out by its
+    Sets with equal ``labels`` are known to be connected. Every other pair that ends up in different groups has been ruled out by its
     sizes, by its bitmaps or by an exact intersection.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     ordered = [sets[i] for i in order]
     sizes = np.array([len(s) for s in ordered])
-    groups = _Groups(len(ordered))
+    groups = Groups(order if labels is None else labels[order])
     start = 0
     while start < len(ordered):
         # A band: sets up to twice the smallest one left share a bitmap width with all that may link to them.
@@ -130,11 +108,12 @@ def connect_sets(sets: list[np.ndarray]) -> np.ndarray:
             _link_one(ordered, sizes, maps, groups, i, end, start)
         start = stop
     found = np.empty(len(sets), dtype=np.int64)
-    found[order] = order[groups.of]
+    _, first, group = np.unique(groups.of, return_index=True, return_inverse=True)
+    found[order] = order[first[group]]
     return found
 
 
-def _link_one(sets, sizes, maps, groups: _Groups, i: int, end: int, base: int) -> None:
+def _link_one(sets, sizes, maps, groups: Groups, i: int, end: int, base: int) -> None:
     """Link set ``i`` to the larger sets before ``end`` that are not in its group yet."""
     rest = np.arange(i + 1, end)
     rest = rest[groups.of[rest] != groups.of[i]]
@@ -148,51 +127,16 @@ def _link_one(sets, sizes, maps, groups: _Groups, i: int, end: int, base: int) -
     rest, needed, bound = rest[passed], needed[passed], bound[passed]
     for at in np.argsort(-bound, kind="stable"):
         j = int(rest[at])
-        if groups.of[i] != groups.of[j] and _overlap(sets[i], sets[j]) >= needed[at]:
+        if groups.of[i] != groups.of[j] and overlap(sets[i], sets[j]) >= needed[at]:
             groups.join(i, j)
 
 
-def _tile_links(ids: list[int], texts: list[bytes | None]) -> list[tuple[int, int]]:
+def _connect(texts: list[bytes | None], groups: Groups) -> list[tuple[int, int]]:
+    """Links between groups of a tile's texts."""
     sets = []
     for start in range(0, len(texts), 64):
         sets += shingle_sets(hash_words(texts[start : start + 64]), SHINGLE_WORDS)
-    groups = connect_sets(sets)
-    return [(ids[i], ids[g]) for i, g in enumerate(groups) if i != g]
-
-
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each tile; its rows follow one another, possibly over several batches."""
-    tile, ids, texts = None, [], []
-    for rows, slice_texts in text_slices(batches, "text"):
-        found = []
-        for key, doc_id, text in zip(rows.column("tile").to_pylist(), rows.column("doc_id").to_pylist(), slice_texts, strict=True):
-            if key != tile:
-                found += _tile_links(ids, texts)
-                tile, ids, texts = key, [], []
-            ids.append(doc_id)
-            texts.append(text)
-        yield _pairs(found)
-    yield _pairs(_tile_links(ids, texts))
-
-
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"]
-    )
-
-
-def _tiles(classes: DataFrame) -> DataFrame:
-    """Place each text in the tiles of the smallest texts it meets under a key."""
-    postings = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    firsts = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    members = stored(postings.join(firsts, "key").select("first", "doc_id", "n_shingles").distinct(), "tiles")
-    blocks = members.groupBy("first").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    return (
-        members.join(blocks, "first")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", F.xxhash64("first", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
-    )
+    return [(i, int(g)) for i, g in enumerate(connect_sets(sets, groups.of)) if groups.of[i] != groups.of[g]]
 
 
 def group_similar_texts(docs: DataFrame) -> DataFrame:
@@ -209,9 +153,7 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
     classes = stored(classes, "classes")
-    # Both sides grow with the texts, so the join is never a broadcast.
-    placed = _tiles(classes).hint("merge").join(docs, "doc_id").repartition("tile").sortWithinPartitions("tile")
-    components = connected_components(placed.mapInArrow(_links, "a long, b long"))
+    components = connect_texts(classes, docs, _connect)
     classes = classes.select("set_id", F.col("doc_id").alias("node")).join(components, "node", "left")
     classes = classes.select("set_id", F.coalesce("component", "node").alias("component_id"))
     return sketches.join(classes, "set_id", "left").select(
