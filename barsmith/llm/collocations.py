@@ -41,8 +41,9 @@ SCORE_UNITS = 2_000_000
 #: Ranks on each side of a tile, and tiles on each side of the table.
 TILE = 512
 TILES = 4
-#: Items counted at once in a task.
-CHUNK_ITEMS = 1 << 22
+#: Pairs counted at once in a task, and words whose counts a task holds.
+CHUNK_ITEMS = 1 << 21
+HELD_WORDS = 1 << 18
 #: Bytes of a text from which on it is worked through in parts.
 PART_BYTES = 1 << 20
 #: Bits for each frequent item in the bit table, and the most bits it may have (8 MB).
@@ -141,7 +142,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[key][2] += count
             else:
                 counts[key] = [langs[text], joined[at:end].decode(), count]
-        if len(counts) > CHUNK_ITEMS // 16:
+        if len(counts) > HELD_WORDS:
             yield _word_rows(counts)
             counts = {}
     yield _word_rows(counts)
@@ -203,12 +204,12 @@ def _count_phrases(docs: DataFrame, levels: list[Frequent]) -> DataFrame:
             held.append(_phrase_items(keys, pieces, levels))
             if sum(len(left) for left, _ in held) > CHUNK_ITEMS:
                 yield from rows(held)
-                held = []
         if held:
             yield from rows(held)
 
     def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         left, right = (np.concatenate(side) for side in zip(*held, strict=True))
+        held.clear()
         for a, b, n in count_pairs(left, right, levels[-1]):
             for start in range(0, len(a), 1 << 17):
                 part = slice(start, start + (1 << 17))
