@@ -27,7 +27,7 @@ from barsmith.llm.components import connected_components
 from barsmith.llm.tables import stored, text_slices
 
 #: Shingles of a block: 8 bytes each.
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 100_000
 
 
 class Groups:
