@@ -110,19 +110,26 @@ def with_date_versions(source: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
-def snapshot_by_date(history: DataFrame | None, source: DataFrame, date_col: str = "date") -> DataFrame:
-    """Append the source rows whose date has no open version yet.
+def new_dates(history: DataFrame, source: DataFrame, date_col: str = "date") -> DataFrame:
+    """Versions of the source rows whose date has no open version yet.
 
-    With the date as key and change time, an existing date never changes,
-    even for new symbols or new values, and a repeat run adds nothing. The
-    open dates are one row per calendar day, so they are broadcast.
+    The open dates are one row per calendar day, so they are broadcast.
     """
     added = with_date_versions(source, date_col)
-    if history is None:
-        return added
     open_dates = history.filter(F.col("valid_to").isNull()).select(F.col(date_col).alias("_d")).distinct()
     fresh = added.join(F.broadcast(open_dates), added[date_col] == open_dates["_d"], "left_anti")
-    return history.unionByName(fresh.select(*history.columns))
+    return fresh.select(*history.columns)
+
+
+def snapshot_by_date(history: DataFrame | None, source: DataFrame, date_col: str = "date") -> DataFrame:
+    """The history with the source rows whose date has no open version yet.
+
+    With the date as key and change time, an existing date never changes,
+    even for new symbols or new values, and a repeat run adds nothing.
+    """
+    if history is None:
+        return with_date_versions(source, date_col)
+    return history.unionByName(new_dates(history, source, date_col))
 
 
 def as_of(history: DataFrame, day: dt.date) -> DataFrame:

@@ -62,13 +62,14 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     before or after it, whose series member is an object. An empty series is
     valid, and so is one with entries that are no objects.
     """
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    # An element after the body: text that closes the array early leaves it out.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(",{}]"))
     parse = lambda schema: F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
     objects = F.col("objects")
     loose = F.get(parse(LOOSE_BODY_SCHEMA), F.lit(0))[SERIES_KEY]
     loose = F.transform_values(loose, lambda _, entry: F.from_json(entry, "map<string,string>"))
-    series = F.when(F.size(objects) == 1, F.coalesce(F.get(objects, F.lit(0))[SERIES_KEY], loose))
-    is_object = (F.size(objects) == 1) & F.json_object_keys("body").isNotNull()
+    series = F.when(F.size(objects) == 2, F.coalesce(F.get(objects, F.lit(0))[SERIES_KEY], loose))
+    is_object = (F.size(objects) == 2) & F.json_object_keys("body").isNotNull()
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
         .when(F.col("series").isNotNull(), F.lit(None).cast("string"))

@@ -20,7 +20,8 @@ from barsmith.operators import ingest as ing
 from barsmith.operators.upsert import change_summary, upsert_bars
 from barsmith.plans.inputs import load
 from barsmith.schemas import bar_schema
-from barsmith.sources.tables import ensure_table, load_batch, read_table, table_exists, with_schema, write_table
+from barsmith.sources.monthly import load_batch, read_bars
+from barsmith.sources.tables import append_rows, read_table, table_exists, with_schema, write_table
 from barsmith.session import checkpoint_root, work_dir
 
 
@@ -61,11 +62,6 @@ def ingest_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, per
     return IngestFrames(entries, responses, rejects, records, lookback, coerced, failed, offending, winners)
 
 
-def fold_into(current: DataFrame, frames: IngestFrames, price_scale: int = 0) -> DataFrame:
-    """The bar table after the upsert of this ingest's winners."""
-    return with_schema(upsert_bars(with_schema(current, bar_schema(price_scale)), frames.winners), bar_schema(price_scale))
-
-
 def fetched_through(payloads: DataFrame, run_date: dt.date) -> DataFrame:
     """Responses fetched on or before ``run_date`` (pushed to the scan)."""
     return payloads.filter(F.col("fetched_at") < F.lit(run_date + dt.timedelta(days=1)).cast("timestamp_ntz"))
@@ -85,29 +81,12 @@ class IngestOutcome:
     failed_runs_dir: str
 
 
-def newer_than_stored(winners: DataFrame, marks_dir: str) -> DataFrame:
-    """Winners that no later fetch has already replaced in the table."""
-    if not table_exists(winners.sparkSession, marks_dir):
-        return winners
-    stored = read_table(winners.sparkSession, marks_dir).withColumnRenamed("mark", "stored")
-    joined = winners.join(stored, ["symbol", "date"], "left")
-    return joined.filter(F.coalesce(F.col("mark") >= F.col("stored"), F.lit(True))).drop("stored")
-
-
-def keep_marks(winners: DataFrame, marks_dir: str) -> None:
-    """Remember which fetch each bar came from."""
-    marks = winners.select("symbol", "date", "mark")
-    if table_exists(winners.sparkSession, marks_dir):
-        older = read_table(winners.sparkSession, marks_dir)
-        marks = older.join(marks, ["symbol", "date"], "left_anti").unionByName(marks)
-    write_table(marks, marks_dir)
-
-
-def add_rows(rows: DataFrame, table_dir: str, keys: list[str]) -> None:
-    """Add rows to a report table; those it already has count once."""
-    if table_exists(rows.sparkSession, table_dir):
-        rows = read_table(rows.sparkSession, table_dir).unionByName(rows).dropDuplicates(keys)
-    write_table(rows, table_dir)
+def add_reports(rows: DataFrame, table_dir: str, keys: list[str]) -> None:
+    """Add the rows that a report table does not have yet."""
+    spark = rows.sparkSession
+    if table_exists(spark, table_dir):
+        rows = rows.join(read_table(spark, table_dir).select(*keys), keys, "left_anti")
+    append_rows(rows, table_dir)
 
 
 def run_ingest(
@@ -121,51 +100,31 @@ def run_ingest(
 ) -> IngestOutcome:
     """Fold landed responses into the bar table under ``table_dir``.
 
-    The table starts from its latest committed version, else from ``start``,
-    else empty (created with its declared schema). Rejected responses and
-    the offending values of failed runs are added to tables of their own
-    beside it, also when there is nothing to write to the bar table. The new
-    bar table is one all-or-nothing write, and a rerun on the same input
-    writes the same rows. The fetch that each bar came from is kept too, so
-    an older fetch that lands late never replaces a newer value. ``frames`` may carry an already built plan of the same
-    payloads, so that callers can read further results from it; it is
-    unpersisted at the end either way. With ``strict`` a value that cannot
-    be stored refuses the whole batch with an error instead of dropping its
-    run, and nothing is written.
+    A new table starts from ``start``, or empty, and is written whole. From then on only the
+    months that a load changes are written (see ``sources.monthly``), and a
+    rerun on the same input writes none. The fetch that each bar came from is
+    kept, so an older fetch that lands late never replaces a newer value.
+
+    Rejected responses and the offending values of failed runs are added to
+    tables of their own beside it, also when there is nothing to write to the
+    bar table. ``frames`` may carry an already built plan of the same payloads,
+    so that callers can read further results from it; it is unpersisted at the
+    end either way. With ``strict`` a value that cannot be stored refuses the
+    whole batch with an error instead of dropping its run, and nothing is written.
     """
     spark = payloads.sparkSession
     if frames is None:
         frames = ingest_frames(payloads, days, price_scale, persist=True)
-    marks_dir = f"{table_dir}_marks"
-    frames.winners = newer_than_stored(frames.winners, marks_dir)
-    # The winners feed the emptiness guard and three branches of the upsert.
+    # The winners feed the emptiness guard and the upsert.
     frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine_dir = f"{table_dir}_rejects"
-    failed_dir = f"{table_dir}_failed_runs"
+    quarantine_dir, failed_dir = f"{table_dir}_rejects", f"{table_dir}_failed_runs"
     try:
         offending = frames.offending.join(F.broadcast(frames.failed), "run_date", "left_semi")
-        if strict:
-            if frames.coerced.isEmpty():
-                return IngestOutcome(table_dir, False, quarantine_dir, failed_dir)
-            current = read_table(spark, table_dir) if table_exists(spark, table_dir) else start
-            if current is None:
-                current = spark.createDataFrame([], bar_schema(price_scale))
-            load_batch(table_dir, fold_into(current, frames, price_scale), frames.coerced, offending)
-            keep_marks(frames.winners, marks_dir)
-            return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
-        add_rows(frames.rejects, quarantine_dir, ["payload_id"])
-        add_rows(offending, failed_dir, ["payload_id", "pos", "field"])
-        if frames.winners.isEmpty():
-            return IngestOutcome(table_dir, False, quarantine_dir, failed_dir)
-        if table_exists(spark, table_dir):
-            current = read_table(spark, table_dir)
-        elif start is not None:
-            current = start
-        else:
-            current = ensure_table(spark, table_dir, bar_schema(price_scale))
-        write_table(fold_into(current, frames, price_scale), table_dir)
-        keep_marks(frames.winners, marks_dir)
-        return IngestOutcome(table_dir, True, quarantine_dir, failed_dir)
+        if not strict:
+            add_reports(frames.rejects, quarantine_dir, ["payload_id"])
+            add_reports(offending, failed_dir, ["payload_id", "pos", "field"])
+        wrote = load_batch(frames.winners, table_dir, start, offending if strict else None, price_scale)
+        return IngestOutcome(table_dir, wrote, quarantine_dir, failed_dir)
     finally:
         frames.winners.unpersist()
         frames.entries.unpersist()
@@ -275,7 +234,7 @@ def _ingest_to_work(spark: SparkSession, data_dir: str, label: str, price_scale:
         if begin is not None:
             return with_schema(begin, bar_schema(price_scale))
         return spark.createDataFrame([], bar_schema(price_scale))
-    return read_table(spark, table_dir)
+    return read_bars(spark, table_dir)
 
 
 def run_ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ from barsmith.plans.indicator_reports import (
 )
 from barsmith.plans.inputs import load
 from barsmith.session import work_dir
-from barsmith.sources.tables import read_table, table_exists, write_table
+from barsmith.sources.monthly import read_bars
+from barsmith.sources.tables import append_rows, read_table, table_exists, write_table
 
 # Indicator table name -> its columns, as the nightly build writes them.
 INDICATOR_TABLES = {
@@ -145,8 +146,12 @@ def snapshot_all(relations: dict[str, DataFrame], wh: Warehouse, prior: dict[str
         else:
             before = prior.get(name)
         n_before = before.count() if before is not None else 0
-        after = wh.write(hist.snapshot_by_date(before, source), name)
-        out.append((name, n_before, after.count() - n_before))
+        if wh.exists(spark, name):
+            # Recorded dates never change, so the stored files stay as they are.
+            append_rows(hist.new_dates(before, source), wh.path(name))
+        else:
+            wh.write(hist.snapshot_by_date(before, source), name)
+        out.append((name, n_before, wh.read(spark, name).count() - n_before))
     return spark.createDataFrame(out, "history_table string, rows_before bigint, rows_added bigint")
 
 
@@ -265,7 +270,8 @@ def run_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every landed response, then the gated refresh on the new table."""
     wh = Warehouse(work_dir(spark, "daily"))
     run_ingest(load(spark, data_dir, "quote_payloads"), wh.path("market_data"), start=load(spark, data_dir, "market_data"))
-    bars = wh.read(spark, "market_data") if wh.exists(spark, "market_data") else load(spark, data_dir, "market_data")
+    stored = wh.exists(spark, "market_data")
+    bars = read_bars(spark, wh.path("market_data")) if stored else load(spark, data_dir, "market_data")
     return gated_refresh(bars, wh, _history_prior(spark, data_dir))
 
 
@@ -282,7 +288,7 @@ def run_incremental_indicator_refresh(spark: SparkSession, data_dir: str) -> Dat
         changed.count()
         outcome = run_ingest(payloads, wh.path("market_data"), start=before, frames=frames)
         if outcome.wrote and not changed.isEmpty():
-            refresh_changed_symbols(wh.read(spark, "market_data"), changed, wh)
+            refresh_changed_symbols(read_bars(spark, wh.path("market_data")), changed, wh)
     finally:
         changed.unpersist()
     return panel_from_tables(wh, spark)

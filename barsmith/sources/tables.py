@@ -66,11 +66,17 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, table_dir: str, partition_by: Iterable[str] = ()) -> str:
-    """Replace a table in full with ``df``: one new committed version."""
+_WRITTEN: set[str] = set()
+
+
+def write_table(df: DataFrame, table_dir: str, partition_by: Iterable[str] = (), number: int | None = None) -> str:
+    """Replace a table in full with ``df``: one new committed version, by default the next one."""
     spark = df.sparkSession
-    found = versions(spark, table_dir)
-    path = f"{table_dir}/v{(found[-1] + 1 if found else 1):06d}"
+    if number is None:
+        number = max(versions(spark, table_dir), default=0) + 1
+    path = f"{table_dir}/v{number:06d}"
+    if not path_exists(spark, path):
+        _WRITTEN.add(path)
     writer = df.write.mode("overwrite")
     cols = list(partition_by)
     if cols:
@@ -79,6 +85,29 @@ def write_table(df: DataFrame, table_dir: str, partition_by: Iterable[str] = ())
     return path
 
 
+def append_rows(df: DataFrame, table_dir: str) -> None:
+    """Add rows to a table; files that it already has stay as they are."""
+    path = current_path(df.sparkSession, table_dir)
+    if path is None:
+        write_table(df, table_dir)
+    elif not df.isEmpty():
+        df.write.mode("append").parquet(path)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath).close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a version folder, but only one that this process wrote itself."""
+    if path in _WRITTEN:
+        fs, jpath = _fs(spark, path)
+        fs.delete(jpath, True)
+        _WRITTEN.remove(path)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -90,20 +119,11 @@ def ensure_table(spark: SparkSession, table_dir: str, schema: T.StructType = MAR
     return read_table(spark, table_dir)
 
 
-def load_batch(target_dir: str, new_table: DataFrame, batch: DataFrame, bad_rows: DataFrame | None = None) -> bool:
-    """Write ``new_table`` as the next version of ``target_dir``, or nothing.
-
-    An empty batch writes nothing (not even an empty table). When ``bad_rows``
-    holds any row the batch is refused with an error and the target is left as
-    it was.
-    """
-    if batch.isEmpty():
-        return False
-    if bad_rows is not None and not bad_rows.isEmpty():
-        sample = [r.asDict() for r in bad_rows.limit(5).collect()]
+def refuse_bad_rows(bad_rows: DataFrame) -> None:
+    """Stop with an error when a batch holds any row that cannot be stored."""
+    sample = [r.asDict() for r in bad_rows.limit(5).collect()]
+    if sample:
         raise ValueError(f"batch refused, values cannot be stored: {sample}")
-    write_table(new_table, target_dir)
-    return True
 
 
 def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

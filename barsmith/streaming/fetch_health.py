@@ -19,7 +19,9 @@ def start_fetch_health(spark: SparkSession, landing: str, root: str, files_per_b
     """
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("fetch_hour")
+        # Subtracted, as date_trunc would go through the session's time zone.
+        past = F.make_dt_interval(mins=F.minute("fetched_at"), secs=F.extract(F.lit("SECOND"), "fetched_at"))
+        hour = (F.col("fetched_at") - past).alias("fetch_hour")
         seen = validate_payloads(batch).select("payload_id", hour, "status_code", "reason", "landed_at")
         seen.write.mode("overwrite").parquet(f"{root}/responses/batch_id={batch_id}")
 

@@ -115,6 +115,9 @@ GOOD = body([("2024-11-13", entry())])
     [
         (GOOD + " garbage", "unparsable"),
         (GOOD + GOOD, "unparsable"),
+        (GOOD + "]x", "unparsable"),
+        (GOOD + "],[1", "unparsable"),
+        (GOOD + ",{}", "unparsable"),
         (GOOD.replace('"', "'"), "unparsable"),
         (f"[{GOOD}]", "unparsable"),
         (f" \n{GOOD}\n", None),
