@@ -95,12 +95,19 @@ PANEL_COLUMNS = (
 )
 
 
-def indicator_panel(staged: DataFrame, fill: str = "partition", extra: tuple[str, ...] = ()) -> DataFrame:
+# Panel columns whose gaps are filled, and their values before that.
+FILLED_COLUMNS = {"moving_avg_20d": "_m", "upper_band": "_u", "lower_band": "_l", "rsi": "_rsi"}
+
+
+def indicator_panel(
+    staged: DataFrame, fill: str = "partition", extra: tuple[str, ...] = (), mark_filled: bool = False
+) -> DataFrame:
     """All four nightly indicators in one row per staged row.
 
     Every column shares one window partitioning and ordering, so the plan has
     a single exchange and a single sort for the whole panel. ``extra`` keeps
     further staged columns (for instance all of them, for the checks).
+    ``mark_filled`` adds ``filled``: the names of the columns whose value is a fill.
     """
     prev = previous("close_price")
     change = F.col("close_price") - prev
@@ -126,6 +133,7 @@ def indicator_panel(staged: DataFrame, fill: str = "partition", extra: tuple[str
         ).alias("_rsi"),
         rolling_stddev("_ret", 30).alias("volatility_30d"),
     )
+    gaps = F.array_compact(F.array(*[F.when(F.col(raw).isNull(), F.lit(c)) for c, raw in FILLED_COLUMNS.items()]))
     return second.select(
         "symbol",
         "date",
@@ -133,9 +141,7 @@ def indicator_panel(staged: DataFrame, fill: str = "partition", extra: tuple[str
         *extra,
         "moving_avg_7d",
         "moving_avg_30d",
-        fill_last_non_null("_m", fill).alias("moving_avg_20d"),
-        fill_last_non_null("_u", fill).alias("upper_band"),
-        fill_last_non_null("_l", fill).alias("lower_band"),
-        fill_last_non_null("_rsi", fill).alias("rsi"),
+        *[fill_last_non_null(raw, fill).alias(c) for c, raw in FILLED_COLUMNS.items()],
         "volatility_30d",
+        *([gaps.alias("filled")] if mark_filled else []),
     )

@@ -14,6 +14,8 @@ from barsmith.operators import quality as qa
 from barsmith.operators import windows as win
 from barsmith.operators.staging import stage_bars
 from barsmith.plans.inputs import load
+from barsmith.session import work_dir
+from barsmith.sources.tables import write_table
 
 STAGE_BARS_SQL = """
 SELECT symbol, date,
@@ -232,12 +234,18 @@ def run_failing_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.failing_rows(_check_panel(spark, data_dir))
 
 
+def replaced_table(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a table in full and read back what was stored."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(write_table(rows, f"{work_dir(spark, 'indicators')}/{name}"))
+
+
 def run_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.moving_averages(staged(spark, data_dir))
+    return replaced_table(ind.moving_averages(staged(spark, data_dir)), "moving_averages")
 
 
 def run_bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.bollinger_bands(staged(spark, data_dir))
+    return replaced_table(ind.bollinger_bands(staged(spark, data_dir)), "bollinger_bands")
 
 
 def run_bollinger_bands_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +253,7 @@ def run_bollinger_bands_forward_fill(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.rsi(staged(spark, data_dir))
+    return replaced_table(ind.rsi(staged(spark, data_dir)), "rsi_calculations")
 
 
 def run_rsi_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +265,7 @@ def run_rsi_rolling_14(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.volatility(staged(spark, data_dir))
+    return replaced_table(ind.volatility(staged(spark, data_dir)), "volatility_measures")
 
 
 def run_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:

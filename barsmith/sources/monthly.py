@@ -10,10 +10,12 @@ part way is finished from there before the next one starts.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barsmith.operators.upsert import KEYS
 from barsmith.schemas import BAR_FIELDS, bar_schema
@@ -66,27 +68,28 @@ def read_bars(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir).select(*KEYS, *BAR_FIELDS)
 
 
-def merge_bars(winners: DataFrame, table_dir: str, number: int | None = None) -> Merge:
+def merge_bars(winners: DataFrame, table_dir: str, number: int | None = None, months: list[dt.date] | None = None) -> Merge:
     """Upsert one bar for each key into the months they belong to.
 
     Where ``winners`` has a ``mark``, a stored bar from a later fetch stays. A
     month in which nothing changes is not written. ``number`` names the load: a
     load repeated under its number reports what it did the first time and
-    changes nothing.
+    changes nothing. ``months`` are those of the winners, if known.
     """
-    spark = winners.sparkSession
+    spark, winners = winners.sparkSession, _marked(winners)
     finish_merge(spark, table_dir)
     changes_dir = f"{table_dir}_changes"
     path = f"{changes_dir}/v{number:06d}" if number else None
     if not path or not path_exists(spark, f"{path}/_SUCCESS"):
-        path = write_table(_merged(_marked(winners), table_dir), changes_dir, ["month"], number)
-    return _apply(spark, path, table_dir)
+        path = write_table(_merged(winners, table_dir, months), changes_dir, ["month"], number)
+    return _apply(spark, path, table_dir, winners.schema)
 
 
-def _merged(winners: DataFrame, table_dir: str) -> DataFrame:
+def _merged(winners: DataFrame, table_dir: str, months: list[dt.date] | None) -> DataFrame:
     """New content of the months that ``winners`` touches, with what happens to each bar."""
-    months = [r.month for r in winners.select("month").distinct().collect()]  # one for each calendar month at most
-    stored = read_table(winners.sparkSession, table_dir).where(F.col("month").isin(months))
+    if months is None:
+        months = [r.month for r in winners.select("month").distinct().collect()]  # one for each calendar month at most
+    stored = read_table(winners.sparkSession, table_dir, winners.schema).where(F.col("month").isin(months))
     old, new = F.struct(*BAR_FIELDS, "mark").alias("old"), F.struct(*BAR_FIELDS, "mark").alias("new")
     keys = ["month", *KEYS]
     both = stored.select(*keys, old).join(winners.select(*keys, new), keys, "full")
@@ -102,13 +105,16 @@ def _merged(winners: DataFrame, table_dir: str) -> DataFrame:
         .otherwise(F.lit("confirmed"))
     )
     bar = F.when(F.col("new").isNull() | late, F.col("old")).otherwise(F.col("new"))
-    merged = both.select(*keys, change.alias("change"), bar.alias("bar")).select("month", "change", *KEYS, "bar.*")
-    return merged.hint("rebalance", "month")
+    return both.select(*keys, change.alias("change"), bar.alias("bar")).select("month", "change", *KEYS, "bar.*")
+
 
+def _apply(spark: SparkSession, path: str, table_dir: str, schema: StructType | None = None) -> Merge:
+    """Overwrite the months in which a merge changed something.
 
-def _apply(spark: SparkSession, path: str, table_dir: str) -> Merge:
-    """Overwrite the months in which a merge changed something."""
-    merged = spark.read.parquet(path)
+    ``schema`` is that of the table; if unknown, it is looked up in its files.
+    """
+    schema = schema or read_table(spark, table_dir).schema
+    merged = spark.read.schema(StructType([*schema, StructField("change", StringType())])).parquet(path)
     counts = merged.where("change is not null").groupBy("month", "change").count().collect()
     if not path_exists(spark, f"{path}/_APPLIED"):
         # A confirmed bar keeps its values but now comes from a later fetch.
