@@ -9,9 +9,11 @@ pages copy is one article. As a young host has few pages to compare, the tree of
 all hosts together is consulted too, and the lower importance counts.
 
 Nodes below the threshold are cut from every page, except within ``article`` and
-``main`` elements, whose text is content however often it repeats. So are nodes whose element
-or class says that they are no article text, which entropy cannot see: scripts,
-forms, or comments that readers wrote. Such a mark does not hide the article of a
+``main`` elements, whose text is content however often it repeats. Where a part of
+a name in there raises doubt, like ``share`` in ``share-price``, the tree decides
+too. Cut as well are nodes whose element or whole name says that they are no
+article text, which entropy cannot see: scripts, forms, or comments that readers
+wrote. Such a mark does not hide the article of a
 page: where marked elements lie around every ``article`` and ``main`` element,
 those within the fewest are the page's own, and a form around the whole page
 counts as no form.
@@ -33,13 +35,12 @@ from pyspark.sql import functions as F
 from barsmith.llm.tables import batch, row_schema, stored, text_slices
 
 MIN_IMPORTANCE = 0.7
-#: A tree of fewer pages says little about what repeats.
-MIN_PAGES = 8
 #: Most hosts whose cut nodes are sent to every task; beyond it they are joined by shuffle.
 BROADCAST_HOSTS = 20_000
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -70,8 +71,12 @@ OTHER_ARTICLES = re.compile(
     r"|promo|related|replies|sidebar|sponsored)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: How an element is marked, if at all.
-FORM, NO_ARTICLE, OTHERS = 1, 2, 3
+#: Last parts of names that tell a container and not what it holds.
+CONTAINERS = set(
+    "area articles bar block body box button buttons container content form group inner item items link links list panel posts row section slot stories thread unit wrap wrapper".split()
+)
+#: How an element is marked, if at all. Whether a suspect is article text is left to the style tree.
+FORM, NO_ARTICLE, OTHERS, SUSPECT = 1, 2, 3, 4
 SENTENCE_ENDS = re.compile(r"[.!?:;|·•]+")
 
 
@@ -82,6 +87,7 @@ class Block:
     node: int
     text: str
     in_article: bool
+    """Within an ``article`` or ``main`` element, and nothing speaks against it."""
 
 
 @lru_cache(maxsize=100_000)
@@ -103,14 +109,29 @@ def _marked_roles(roles: str) -> int:
     return OTHERS if OTHER_ARTICLES.search(roles) else NO_ARTICLE
 
 
+@lru_cache(maxsize=100_000)
+def _names_no_article(roles: str) -> bool:
+    """Whether a name says as a whole what is no article text: ``reader-comments`` does, ``share-price`` does not."""
+    for name in roles.lower().split():
+        parts = [part for part in re.split("[_-]+", name) if part]
+        while len(parts) > 1 and parts[-1] in CONTAINERS:
+            parts.pop()
+        if parts and NO_ARTICLE_ROLES.fullmatch(parts[-1]):
+            return True
+    return False
+
+
 def _mark(tag: str, roles: str, inside: list[tuple[str, str, int]]) -> int:
+    in_article = any(t in ARTICLE_ELEMENTS for t, _, _ in inside)
     if tag == "header":  # an article may have a header of its own
-        return 0 if any(t in ARTICLE_ELEMENTS for t, _, _ in inside) else NO_ARTICLE
+        return 0 if in_article else NO_ARTICLE
     by_roles = _marked_roles(roles) if roles and tag not in ("html", "body", *ARTICLE_ELEMENTS) else 0
+    if by_roles and in_article and not _names_no_article(LAYOUT_NAMES.sub("", roles)):
+        by_roles = SUSPECT
     if tag == "form":
         return FORM
     if tag in NO_ARTICLE_ELEMENTS:
-        return OTHERS if OTHER_ARTICLES.search(tag) else max(NO_ARTICLE, by_roles)
+        return OTHERS if OTHER_ARTICLES.search(tag) or by_roles == OTHERS else NO_ARTICLE
     return by_roles
 
 
@@ -130,8 +151,8 @@ def page_blocks(page: str) -> list[Block]:
         article = max((i for i, (tag, _, _) in enumerate(open_elements) if tag in ARTICLE_ELEMENTS), default=-1)
         within = marks[article + 1 :]
         if NO_ARTICLE not in within and OTHERS not in within:
-            block = Block(node_id(tuple(style for _, style, _ in open_elements)), text, article >= 0)
-            found.append((block, FORM in within, marks[: article + 1].count(OTHERS)))
+            block = Block(node_id(tuple(style for _, style, _ in open_elements)), text, article >= 0 and SUSPECT not in within)
+            found.append((block, FORM in within, marks[: article + 1].count(OTHERS) if article >= 0 else None))
 
     at = 0
     for token in TOKENS.finditer(page):
@@ -153,8 +174,8 @@ def page_blocks(page: str) -> list[Block]:
     parts.append(page[at:])
     close_block()
     kept = [(block, others) for block, in_form, others in found if form_around_all or not in_form]
-    fewest = min((others for block, others in kept if block.in_article), default=0)
-    return [block for block, others in kept if not block.in_article or others == fewest]
+    fewest = min((others for _, others in kept if others is not None), default=None)
+    return [block for block, others in kept if others is None or others == fewest]
 
 
 def _close(open_elements: list[tuple[str, str, int]], tag: str) -> None:
@@ -193,7 +214,7 @@ def _importance(counted: DataFrame, *keys: str) -> DataFrame:
         F.max(F.when(~said, F.col("pages"))).alias("tree_pages"),
     )
     importance = 1 - F.col("repeated") / F.ln("tree_pages")
-    return sums.select(*keys, F.when(F.col("tree_pages") >= MIN_PAGES, importance).alias("importance"))
+    return sums.select(*keys, F.when(F.col("tree_pages") > 1, importance).alias("importance"))
 
 
 def site_of(url: str) -> Column:
@@ -218,7 +239,8 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``url`` and ``html``. Returns ``row`` (a struct of the input
     columns) and ``text``: the blocks that stay, in page order, with character
     references decoded, white space collapsed, and one space between blocks. It
-    is empty for null pages and for pages without article text.
+    is empty for null pages and for pages without article text. Repeated rows and
+    pages of any length are treated like others.
     """
     rows = pages.select(F.struct("*").alias("row"), site_of("url").alias("host"), F.col("html").alias("text"))
     cut = unimportant_nodes(rows.select("host", "text"))

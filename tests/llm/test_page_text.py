@@ -64,5 +64,33 @@ def test_marked_elements_around_the_article_do_not_hide_it():
     assert texts("<body><div>Story</div><form>Your name</form></body>") == ["Story"]
 
 
+def test_ordinary_markup_loses_no_text():
+    def texts(page):
+        return [b.text for b in page_blocks(page)]
+
+    assert texts('<main>One<svg class="i"/> two<svg-icon></svg-icon> three</main>') == ["One two", "three"]
+    assert texts("<title-bar>Name</title-bar><main>Story</main>") == ["Name", "Story"]
+    inside = '<p class="share-price">Up</p><section class="related-work">Others</section><div class="widget-review">Good</div>'
+    dropped = '<div class="share-buttons">Post</div><div class="related-articles">More</div><div class="reader-comments">I agree</div>'
+    assert texts(f"<main>{inside}{dropped}</main>") == ["Up", "Others", "Good"]
+
+
+def test_the_tree_judges_doubtful_names_within_articles(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(6):
+        price, story = prose(rng, 9), prose(rng, 20)
+        page = f'<main><p class="share-price">{price}</p><p>{story}</p><p class="share-hint">Tell your friends</p></main>'
+        rows.append((i, "https://a.example.com/", page, f"{price} {story}"))
+    found = extract_page_text(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.row.page_id: r.text for r in found} == {i: text for i, _, _, text in rows}
+
+
+def test_two_pages_are_enough_to_tell_a_menu(spark):
+    rows = [(i, "https://a.example.com/", f"<div>Home. News</div><p>{story}</p>", story) for i, story in enumerate(["One tale", "Another"])]
+    found = extract_page_text(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.row.page_id: r.text for r in found} == {0: "One tale", 1: "Another"}
+
+
 def test_no_pages(spark):
     assert extract_page_text(spark.createDataFrame([], COLUMNS)).collect() == []
