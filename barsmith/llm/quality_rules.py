@@ -24,6 +24,9 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 SAMPLE_ROWS = 2_000
+#: How often a rule judges each text of the sample, and the shortest time that is told apart.
+REPEATS = 10
+LEAST_SECONDS = 0.001
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -103,17 +106,27 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Order rules by rejected texts for each second, measured on about ``sample_rows`` rows."""
-    rows = measured.count()
-    sample = stored(measured.drop("row").sample(min(1.0, sample_rows / max(rows, 1)), seed=1), "rule-sample")
-    worth = {}
-    for name, rule in rules.items():
-        counted = sample.agg(F.count_if(rule))
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Order rules by rejected texts for each second, measured on about ``sample_rows`` texts.
+
+    Each rule judges every text ``REPEATS`` times within one job. What the same
+    job takes without a rule is no cost of the rule.
+    """
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(measure_texts(docs.sample(share, seed=1)).drop("row"), "rule-sample")
+    repeated = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def judge(rule: Column) -> tuple[int, float]:
+        counted = repeated.agg(F.count_if(rule))
         counted.first()  # compiles the rule, so that the second run shows its cost
         start = time.perf_counter()
-        rejected = counted.first()[0]
-        worth[name] = rejected / (time.perf_counter() - start)
+        return counted.first()[0], time.perf_counter() - start
+
+    _, idle = judge(F.col("turn") < 0)
+    worth = {}
+    for name, rule in rules.items():
+        rejected, seconds = judge(rule)
+        worth[name] = rejected / max(seconds - idle, LEAST_SECONDS)
     return sorted(worth, key=lambda name: -worth[name])
 
 
@@ -127,6 +140,6 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, Column] | None = None)
     rules = rules or default_rules()
     measured = measure_texts(docs)
     verdict = F.when(F.col("base_failed"), "basic measures")
-    for name in order_rules(measured, rules):
+    for name in order_rules(docs, rules):
         verdict = verdict.when(rules[name], name)
     return measured.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by")).drop("text", "words")

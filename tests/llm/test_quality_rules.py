@@ -40,9 +40,8 @@ def test_junk_goes_and_prose_stays(spark):
 
 
 def test_rules_that_reject_more_come_first(spark):
-    measured = measure_texts(frame(spark))
     rules = {"rejects none": F.col("n_words") < 0, "rejects all": F.col("n_words") >= 0}
-    assert order_rules(measured, rules) == ["rejects all", "rejects none"]
+    assert order_rules(frame(spark), rules) == ["rejects all", "rejects none"]
 
 
 def test_order_changes_no_verdict(spark):
