@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from barsmith.llm.components import connected_components
 from barsmith.llm.tables import stored, text_slices
 
-#: Shingles of a block: 8 bytes each.
+#: Shingles of a block, 8 bytes each. A short text counts as so many, since comparing texts has its cost too.
 BLOCK_SHINGLES = 100_000
+LEAST_SHINGLES = 200
 
 
 class Groups:
@@ -56,7 +57,8 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 def _members(classes: DataFrame) -> DataFrame:
     """Texts of each tile, named by its smallest text ``first``."""
-    postings = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    size = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("n_shingles")
+    postings = classes.select("doc_id", size, F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     # Written first, so that a join on a key that many texts share can be split.
     shared = stored(shared.select("key", "first"), "shared-keys")
