@@ -40,15 +40,22 @@ class IngestFrames:
     winners: DataFrame
 
 
-def ingest_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, persist: bool = False) -> IngestFrames:
-    """Build the ingest plan for a set of landed responses."""
+def ingest_frames(
+    payloads: DataFrame, days: int = 90, price_scale: int = 0, persist: bool = False, keep_older: bool = False
+) -> IngestFrames:
+    """Build the ingest plan for a set of landed responses.
+
+    With ``persist`` the parsed entries are kept for the results that share
+    them; those older than the lookback only with ``keep_older``.
+    """
     classified = ing.classify_responses(ing.validate_payloads(payloads), days)
     entries = ing.response_entries(classified)
     if persist:
         # Of a response's whole history, only its first row and the entries that can be stored are read again.
         date = F.try_to_date("date_key", "yyyy-MM-dd")
         first = F.col("pos").isNull() | (F.col("pos") == 0)
-        entries = entries.filter(first | (F.col("reason").isNull() & ing.in_lookback(date, F.col("fetched_at"), days)))
+        wanted = F.lit(True) if keep_older else ing.in_lookback(date, F.col("fetched_at"), days)
+        entries = entries.filter(first | (F.col("reason").isNull() & wanted))
         entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     responses = ing.responses_of(entries)
     rejects = responses.filter(F.col("reason").isNotNull()).dropDuplicates(["payload_id"])
