@@ -26,7 +26,15 @@ from barsmith.llm.tables import batch, row_schema, rows_with_text, text_slices
 
 MASK = "[secret removed]"
 
-KEY_BLOCKS = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.DOTALL)
+#: A private key up to its end mark or, where that is missing, up to its last line of key text.
+KEY_BLOCKS = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN ).)*?-----END [A-Z ]*PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2})*+)", re.DOTALL
+)
+#: Credentials that no name introduces: in an address, after a user name on a command line, and after "Bearer".
+UNNAMED = re.compile(
+    r"://[^\s:/@\"'<>]*+:(?P<address>[^\s/@\"'<>]++)@|(?<!\S)(?:-u|--user)[ =][\"']?[^\s:\"']++:(?P<user>[^\s\"']++)"
+    r"|(?<![\w.\-])[Bb]earer ++(?P<bearer>[\w.~+/\-]{16,}+={0,2})"
+)
 LONG_STRINGS = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}")
 #: A name and the sign that assigns a value to it.
 ASSIGNED_NAMES = re.compile(
@@ -53,6 +61,12 @@ DICTIONARY = re.compile(
     r"|property|report|request|resource|response|result|sample|section|server|service|session|source|static|status|string|style"
     r"|system|table|template|test|thread|type|update|upload|user|value|version|view|widget|window)"
 )
+#: Names that count or limit something, such as ``token_count``.
+QUANTITIES = re.compile(
+    r"(?i)(?:^|[^a-z])(?:count|length|size|limit|max|min|num|number|total|ttl|age|budget|usage|expires|expiry)(?:[^a-z][\w.\-]*)?[\"'\])]*\s*[:=]\s*[\"']?$"
+)
+#: A sentence that speaks of a credential.
+SPOKEN_OF = re.compile(r"(?i)(?<!\w)(?:the|a|an|his|her|its|our|their|one|only|real|best)\s+[a-z]+:\s*$")
 #: What stands where a credential would: a remark on it, a type, or code that fetches it.
 STAND_INS = re.compile(
     r"(?i)(?:required|optional|invalid|incorrect|missing|expired|changed?|reset|forgotten|hidden|unknown|protected|disabled|enabled|string"
@@ -72,14 +86,16 @@ def is_plain_word(text: str) -> bool:
 
 def may_hold_candidates(text: str) -> bool:
     """A quick look that rules out most prose before the patterns run."""
-    if "=" in text or "PRIVATE KEY" in text or (":" in text and CREDENTIAL_NAMES.search(text)):
+    if "=" in text or "PRIVATE KEY" in text or "://" in text or "-u " in text or "--user " in text or (":" in text and CREDENTIAL_NAMES.search(text)):
         return True
     return any(len(w) >= 16 and not is_plain_word(w.strip(".,;:!?")) for w in text.split())
 
 
 def find_candidates(text: str) -> list[tuple[int, int]]:
-    """Places of key blocks, of values assigned to credential names, and of long strings between them."""
+    """Places of key blocks, of unnamed credentials, of values assigned to credential names, and of long strings between them."""
     places = [m.span() for m in KEY_BLOCKS.finditer(text)]
+    for start, end in _gaps(places, len(text)):
+        places += [m.span(m.lastgroup) for m in UNNAMED.finditer(text, start, end)]
     for start, end in _gaps(places, len(text)):
         places += _assigned_values(text, start, end)
     for start, end in _gaps(places, len(text)):
@@ -116,6 +132,8 @@ def describe(found: str, before: str, after: str) -> list[float]:
     letters = [c in "aeiouyAEIOUY" for c in text if c.isalpha()]
     alternating = sum(a != b for a, b in zip(letters, letters[1:], strict=False)) / max(1, len(letters) - 1)
     around = re.search(r"\S*$", before)[0]
+    stand_in, quantity, spoken_of = (m is not None for m in (STAND_INS.match(text), QUANTITIES.search(before), SPOKEN_OF.search(before)))
+    assigned = re.search(r"[\w.\- ]*[\"'\])]*\s*[:=]+>?\s*[\"']?$", before)
     return [
         math.log(len(found)),
         kinds.count("0") / len(text),
@@ -131,8 +149,12 @@ def describe(found: str, before: str, after: str) -> list[float]:
         float(len(OTHER_WORDS.findall(before))),
         float(re.search(r"[=:]\s*[\"']?$", before) is not None),
         float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
-        float(STAND_INS.match(text) is not None),
+        float(stand_in),
         float("@" in after[:30].split(" ")[0] or "@" in around),
+        float(quantity),
+        float(spoken_of),
+        float(assigned is not None and CREDENTIAL_NAMES.search(assigned[0]) is not None and not (stand_in or quantity or spoken_of)),
+        float(re.search(r"(?:://[^\s:/@]*|(?:-u|--user)[ =][\"']?[^\s:]+):$|[Bb]earer +$", before) is not None),
     ]
 
 
@@ -152,6 +174,7 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
     credential = lambda: rng.choice(["password", "secret", "token", "api_key", "access_key", "auth_token", "client_secret", "Authorization"])
     sign = lambda: rng.choice(["=", " = ", ": ", "=", '="', ' = "', '": "'])
     stand_ins = "required optional invalid incorrect missing expired changed string undefined your_password <password> ${SECRET} ******** [redacted]".split()
+    quantities = ["token_count", "max_tokens", "token_limit", "password_length", "total_tokens", "secret-size", "token.ttl", "auth_max_age"]
     calls = ["getToken()", "os.environ['KEY']", "config.secret", "self.password", "request.token", "read_secret(path)", "process.env.TOKEN"]
     secrets = [
         lambda: (f"{credential()}{sign()}", hexes(rng.choice([16, 20, 24, 32, 40, 64]))),
@@ -160,9 +183,13 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
         lambda: (f"{words(1)} ", rng.choice(["ghp_", "glpat-", "sk_live_", "npm_", "AIza"]) + mixed(rng.randint(20, 36))),
         lambda: (f"{credential()}{sign()}", mixed(rng.randint(8, 15), "!$%&#")),
         lambda: (f"{credential()}{sign()}", (word() + word() + word() + "xyz")[: rng.randint(8, 24)]),
+        lambda: (f"{credential()}{rng.choice(['=', ': '])}", (word() + word() + word() + word())[: rng.randint(8, 16)]),
         lambda: (f"{credential()}{sign()}", f"{word().title()}{word()}{rng.randint(1, 9999)}{rng.choice(['', '!', '&3', '#', '$x'])}"),
         lambda: (f"https://{word()}.example.com/{rng.choice(['', rng.choice(names)])}?{credential()}=", mixed(rng.randint(8, 40))),
-        lambda: ("\n", f"-----BEGIN PRIVATE KEY-----\n{mixed(400, '+/')}\n-----END PRIVATE KEY-----"),
+        lambda: ("\n", f"-----BEGIN PRIVATE KEY-----\n{mixed(400, '+/')}{rng.choice(['', chr(10) + '-----END PRIVATE KEY-----'])}"),
+        lambda: (f"{rng.choice(['postgres', 'mysql', 'https', 'amqp'])}://{word()}:", rng.choice([word() + word(), mixed(rng.randint(6, 20))])),
+        lambda: (f"curl {rng.choice(['-u ', '--user '])}{word()}:", rng.choice([word() + word(), mixed(rng.randint(6, 20))])),
+        lambda: (f"{rng.choice(['', 'Authorization: '])}Bearer ", ".".join(mixed(rng.randint(10, 40), "_-") for _ in range(rng.choice([1, 3])))),
     ]
     others = [
         lambda: (f"{rng.choice(['commit', 'sha256', 'md5', 'checksum', 'revision', 'etag'])}{sign()}", hexes(rng.choice([32, 40, 64]))),
@@ -173,13 +200,15 @@ def sample_findings(n: int = 4000, seed: int = 3) -> list[tuple[str, int, int, i
         lambda: (f"{words(2)} ", "_".join(rng.choices(names, k=rng.randint(2, 4))) + str(rng.randint(1, 99))),
         lambda: (f"{words(2)} ", "".join(word().title() for _ in range(4)) + str(rng.randint(1, 99)) + "abcd"),
         lambda: (f"{credential()}{sign()}", rng.choice(stand_ins + calls)),
+        lambda: (f"{rng.choice(quantities)}{sign()}", str(rng.randint(10**5, 10**9))),
+        lambda: (f"{rng.choice(['The', 'the', 'his', 'her', 'a', 'our'])} {rng.choice(['secret', 'password', 'token'])}: ", (word() + word() + word())[:12]),
         lambda: ("data:image/png;base64,", mixed(rng.randint(100, 900), "+/")),
     ]
     found = []
     for i in range(n):
         before, value = rng.choice(secrets if i % 2 else others)()
         before = f"{words(3)} {before}"
-        after = '"' if before.endswith('"') else ""
+        after = '"' if before.endswith('"') else "@db.example.com" if re.search("://[a-z]+:$", before) else ""
         found.append((f"{before}{value}{after} {words(3)}", len(before), len(before) + len(value), i % 2))
     return found
 
