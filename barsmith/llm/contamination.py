@@ -7,7 +7,10 @@ with A-Z lower-cased.
 Both sides keep, from every six consecutive 5-word grams, the gram with the
 smallest hash. Ten shared words span the same six grams on both sides, so both
 keep the same one and no passage is missed. Texts and benchmark are joined on
-the kept grams, and each hit is extended word by word to its shared windows.
+the kept grams. Each hit is extended to the ten-word windows around it, which
+are looked up among the distinct windows of the benchmark and compared word by
+word. The work therefore grows with the texts, not with how often a phrase is
+repeated on either side.
 
 The benchmark is indexed in blocks of at most ``BLOCK_WORDS`` words (or one
 longer item), each sent to the executors in its turn, so a benchmark of any
@@ -31,7 +34,6 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 WINDOW_GRAMS = WINDOW_WORDS - GRAM_WORDS + 1
 BLOCK_WORDS = 4_000_000
-HITS_AT_ONCE = 100_000
 
 FOUND = "n_words long, hits array<int>, items array<string>"
 
@@ -62,81 +64,106 @@ def winnow(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(most == grams)
 
 
+@dataclass
+class Windows:
+    """The distinct windows of one length in a block of benchmark items.
+
+    ``hashes`` is sorted, ``places`` holds the start of one occurrence of each.
+    Window ``i`` occurs in the items ``items[bounds[i]:bounds[i + 1]]``.
+    """
+
+    hashes: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+
+
 @dataclass
 class BenchmarkIndex:
-    """Fingerprints of one block of benchmark items."""
+    """One block of benchmark items: its kept grams, and its windows by length."""
 
     names: list[str | None]
     words: np.ndarray
-    item_of: np.ndarray
     fingerprints: np.ndarray
-    places: np.ndarray
-    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    windows: dict[int, Windows]
+
+
+def _distinct_windows(words: np.ndarray, places: np.ndarray, items: np.ndarray, n: int) -> Windows:
+    hashes = word_grams(words, n)[places]
+    order = np.lexsort((items, hashes))
+    hashes, places, items = hashes[order], places[order], items[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    listed = new.copy()
+    listed[1:] |= items[1:] != items[:-1]
+    bounds = np.append((np.cumsum(listed) - 1)[new], listed.sum())
+    return Windows(hashes[new], places[new], bounds, items[listed].astype(np.int32))
 
 
 def index_benchmark(items: list[tuple[str | None, str | None]]) -> BenchmarkIndex:
     found = hash_words([t.encode() if t else None for _, t in items], NOT_ALPHANUMERIC)
     lengths = np.diff(found.bounds)
+    item_of = np.repeat(np.arange(len(items)), lengths)
     grams = word_grams(found.hashes, GRAM_WORDS)
-    places = winnow(grams, found.bounds)
-    places = places[np.argsort(grams[places], kind="stable")]
-    short = {}
+    inside = np.flatnonzero(item_of[: max(len(item_of) - WINDOW_WORDS + 1, 0)] == item_of[WINDOW_WORDS - 1 :])
+    windows = {WINDOW_WORDS: _distinct_windows(found.hashes, inside, item_of[inside], WINDOW_WORDS)}
     for n in range(1, WINDOW_WORDS):
         own = np.flatnonzero(lengths == n)
         if len(own):
-            whole = word_grams(found.hashes, n)[found.bounds[own]]
-            order = np.argsort(whole, kind="stable")
-            short[n] = whole[order], own[order]
-    return BenchmarkIndex(
-        [name for name, _ in items], found.hashes, np.repeat(np.arange(len(items)), lengths), grams[places], places, short
-    )
+            windows[n] = _distinct_windows(found.hashes, found.bounds[own], own, n)
+    return BenchmarkIndex([name for name, _ in items], found.hashes, np.unique(grams[winnow(grams, found.bounds)]), windows)
+
+
+def _places_in(sought: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``sought`` the sorted, distinct ``table`` has, and where."""
+    at = np.searchsorted(table, sought)
+    has = at < len(table)
+    has[has] = table[at[has]] == sought[has]
+    return np.flatnonzero(has), at[has]
 
 
-def _matches(sought: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (i, j) with ``sought[i] == table[j]``; ``table`` is sorted."""
-    low = np.searchsorted(table, sought, side="left")
-    count = np.searchsorted(table, sought, side="right") - low
-    i = np.repeat(np.arange(len(sought)), count)
-    j = np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-    return i, j
+def _around(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Starts of all ten-word windows that hold one of the grams and lie in its text."""
+    text = np.searchsorted(bounds, grams, side="right") - 1
+    first = np.maximum(grams - WINDOW_GRAMS + 1, bounds[text])
+    last = np.minimum(grams, bounds[text + 1] - WINDOW_WORDS)
+    edges = np.zeros(bounds[-1] + 2, dtype=np.int64)
+    np.add.at(edges, first[first <= last], 1)
+    np.add.at(edges, last[first <= last] + 1, -1)
+    return np.flatnonzero(np.cumsum(edges) > 0)
 
 
-def shared_windows(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and item of every benchmark window found in the texts."""
-    starts, lengths, items = [], [], []
+def shared_windows(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each window length, the starts of the benchmark's windows in the texts, and which windows they are.
+
+    Every start is found once, however often the benchmark repeats the window.
+    """
     grams = word_grams(hashes, GRAM_WORDS)
     kept = winnow(grams, bounds)
-    at, place = _matches(grams[kept], index.fingerprints)
-    at, place = kept[at], index.places[place]
-    for i in range(0, len(at), HITS_AT_ONCE):
-        start, item = _extend(hashes, bounds, index, at[i : i + HITS_AT_ONCE], place[i : i + HITS_AT_ONCE])
-        starts.append(start)
-        lengths.append(np.full(len(start), WINDOW_WORDS))
-        items.append(item)
+    shared, _ = _places_in(grams[kept], index.fingerprints)
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    for n, (whole, own) in index.short.items():
-        at, match = _matches(word_grams(hashes, n), whole)
-        same_text = text_of[at] == text_of[at + n - 1]
-        starts.append(at[same_text])
-        lengths.append(np.full(int(same_text.sum()), n))
-        items.append(own[match[same_text]])
-    none = [np.zeros(0, dtype=np.int64)]
-    return np.concatenate(starts or none), np.concatenate(lengths or none), np.concatenate(items or none)
-
-
-def _extend(hashes, bounds, index: BenchmarkIndex, at: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ten-word windows around shared grams in which all words agree."""
-    offsets = np.arange(-(WINDOW_GRAMS - 1), WINDOW_WORDS)
-    ours, theirs = at[:, None] + offsets, place[:, None] + offsets
-    text = np.searchsorted(bounds, at, side="right") - 1
-    inside = (ours >= bounds[text][:, None]) & (ours < bounds[text + 1][:, None])
-    inside &= (theirs >= 0) & (theirs < len(index.words))
-    ours, theirs = np.where(inside, ours, 0), np.where(inside, theirs, 0)
-    item = index.item_of[place]
-    same = inside & (hashes[ours] == index.words[theirs]) & (index.item_of[theirs] == item[:, None])
-    run = np.lib.stride_tricks.sliding_window_view(same, WINDOW_WORDS, axis=1).all(axis=2)
-    hit, shift = np.nonzero(run)
-    return at[hit] + offsets[shift], item[hit]
+    for n, windows in index.windows.items():
+        if n == WINDOW_WORDS:
+            starts = _around(kept[shared], bounds)
+        else:
+            starts = np.flatnonzero(text_of[: max(len(text_of) - n + 1, 0)] == text_of[n - 1 :])
+        found, window = _places_in(word_grams(hashes, n)[starts], windows.hashes)
+        starts = starts[found]
+        same = np.ones(len(starts), dtype=bool)
+        for i in range(n):
+            same &= hashes[starts + i] == index.words[windows.places[window] + i]
+        yield n, starts[same], window[same]
+
+
+def _add_names(names: list[set[str]], texts: np.ndarray, windows: np.ndarray, index: BenchmarkIndex, n: int) -> None:
+    """Add the items that hold the windows found in each text; ``texts`` is sorted."""
+    known = index.windows[n]
+    cuts = np.flatnonzero(np.diff(texts)) + 1
+    for text, own in zip(texts[np.append(0, cuts)] if len(texts) else [], np.split(windows, cuts), strict=False):
+        found = np.zeros(len(index.names), dtype=bool)
+        for window in np.unique(own):
+            found[known.items[known.bounds[window] : known.bounds[window + 1]]] = True
+        names[text].update(index.names[i] for i in np.flatnonzero(found) if index.names[i] is not None)
 
 
 def _scan(index, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -146,17 +173,13 @@ def _scan(index, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         block = index.value
         for rows, texts in text_slices(batches, "text"):
             words = hash_words(texts, NOT_ALPHANUMERIC)
-            start, length, item = shared_windows(words.hashes, words.bounds, block)
             edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + length, -1)
-            hit = np.cumsum(edges[:-1]) > 0
-            found_in = np.searchsorted(words.bounds, start, side="right") - 1
-            pairs = np.unique(np.stack([found_in, item]), axis=1)
             names: list[set[str]] = [set(old or ()) for old in rows.column("items").to_pylist()]
-            for text, i in pairs.T.tolist():
-                if block.names[i] is not None:
-                    names[text].add(block.names[i])
+            for n, start, window in shared_windows(words.hashes, words.bounds, block):
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + n, -1)
+                _add_names(names, np.searchsorted(words.bounds, start, side="right") - 1, window, block, n)
+            hit = np.cumsum(edges[:-1]) > 0
             hits = []
             for text, old in enumerate(rows.column("hits").to_pylist()):
                 own = np.flatnonzero(hit[words.bounds[text] : words.bounds[text + 1]])

@@ -1,6 +1,7 @@
 import pytest
 
-from barsmith.llm.contamination import find_benchmark_passages
+from barsmith.llm.contamination import find_benchmark_passages, index_benchmark, shared_windows
+from barsmith.llm.words import NOT_ALPHANUMERIC, hash_words
 from tests.llm.samples import documents, frame, words
 
 
@@ -38,3 +39,20 @@ def test_without_documents_or_benchmark(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_passages(frame(spark, []), nothing).collect() == []
     assert all(r.hits == [] for r in find_benchmark_passages(frame(spark), nothing).collect())
+
+
+def test_repeated_words_are_found_once_each():
+    """A made-up text and item of one word each; their equal places make 4 * 10**10 pairs."""
+    item, text = "so " * 200_000, "so " * 200_000
+    found = hash_words([text.encode()], NOT_ALPHANUMERIC)
+    [(n, starts, windows)] = shared_windows(found.hashes, found.bounds, index_benchmark([("a", item), ("b", item)]))
+    assert (n, len(starts), set(windows)) == (10, 200_000 - 9, {0})
+
+
+def test_all_items_with_a_common_window_are_listed(spark):
+    common = "these ten words open every single question of the set"
+    items = [(i, f"{common} {i} {i + 1}") for i in range(300)]
+    docs = spark.createDataFrame([(1, f"x {common} y"), (2, "x y")], "doc_id long, text string")
+    found = {r.row.doc_id: r for r in find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found[1].items == sorted(str(i) for i in range(300)) and found[1].hits == list(range(1, 11))
+    assert found[2].items == [] and found[2].hits == []
