@@ -10,9 +10,11 @@ import pytest
 from barsmith.plans import replay as R
 from barsmith.plans.daily_ingest import run_ingest_daily_bars
 from barsmith.plans.inputs import load
-from barsmith.streaming.ingest_stream import run_stream_ingest_payloads, start_stream_ingest, stream_table
+from barsmith.schemas import MARKET_DATA, QUOTE_PAYLOADS
+from barsmith.streaming.ingest_stream import StreamIngest, run_stream_ingest_payloads, start_stream_ingest, stream_table
 from tests.brute_ingest import Ingest
 from tests.conftest import data_dir
+from tests.test_ingest_cases import body, entry
 
 VALUES = ("open", "high", "low", "close", "volume")
 
@@ -120,3 +122,39 @@ def test_stream_reads_a_table_of_one_file_or_of_part_files(spark, scratch):
     want = sorted(map(tuple, run_ingest_daily_bars(spark, source).collect()), key=str)
     for folder in (source, scratch):
         assert sorted(map(tuple, run_stream_ingest_payloads(spark, folder).collect()), key=str) == want
+
+
+def _month_files(root):
+    found = {}
+    for folder, _, names in os.walk(f"{root}/market_data"):
+        if "month=" in folder:
+            found[folder.rsplit("month=", 1)[1]] = sorted(n for n in names if n.endswith(".parquet"))
+    return found
+
+
+def test_a_micro_batch_writes_only_its_months_and_takes_back_failed_runs(spark, scratch):
+    """Responses made up for the test; the second batch makes the run of 10 March fail."""
+
+    def responses(*rows):
+        made = [(i, symbol, fetched, fetched, 200, body([(day, entry(close))])) for i, symbol, fetched, day, close in rows]
+        return spark.createDataFrame(made, QUOTE_PAYLOADS)
+
+    def closes():
+        return {(r.symbol, str(r.date)): int(r.close) for r in stream_table(spark, scratch).collect()}
+
+    march, april = dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 4, 20, 2)
+    start = spark.createDataFrame([("OLD", dt.date(2020, 1, 2), 1, 1, 1, 7, 1)], "symbol string, date date, open int, high int, low int, close int, volume int")
+    ingest = StreamIngest(scratch, start.select(*MARKET_DATA.names))
+    ingest(responses((1, "A", march, "2024-02-28", "10"), (2, "A", april, "2024-04-19", "12")), 0)
+    before = _month_files(scratch)
+    assert closes() == {("OLD", "2020-01-02"): 7, ("A", "2024-02-28"): 10, ("A", "2024-04-19"): 12}
+
+    late = responses((3, "B", march, "2024-03-08", "1e30"))
+    for _ in range(2):  # a repeated batch changes nothing
+        ingest(late, 1)
+        assert closes() == {("OLD", "2020-01-02"): 7, ("A", "2024-04-19"): 12}
+    after = _month_files(scratch)
+    assert {m for m in after if after[m] != before.get(m)} == {"2024-02-01", "2024-03-01"}
+
+    ingest(responses(), 2)
+    assert _month_files(scratch) == after
