@@ -2,8 +2,10 @@
 
 Every night the indicators are rebuilt over the bar table of that night. A
 symbol's values depend on its own closes alone, so only the symbols whose
-closes changed since the night before are computed again. All nights are
-computed in one plan: each (symbol, night) pair is a series of its own.
+closes changed since the night before are computed again. Nights that only add
+bars after a symbol's newest one leave the values before them alone, but for
+gaps filled from the latest value; such nights share one series. All series are
+computed in one plan.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import md5_version_id
-from barsmith.operators.indicators import PANEL_COLUMNS, indicator_panel
+from barsmith.operators.indicators import FILLED_COLUMNS, PANEL_COLUMNS, indicator_panel
 from barsmith.plans.inputs import load
 from barsmith.plans.nightly import INDICATOR_TABLES
 from barsmith.plans.replay import FIRST_RUN_DAY, LAST_RUN_DAY
@@ -45,15 +47,39 @@ def close_versions(start: DataFrame, winners: DataFrame) -> DataFrame:
     return changes.select(*KEYS, "close", "since", F.lead("since").over(by_key).alias("until"), (F.col("place") > 1).alias("revised"))
 
 
+def shared_series(closes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Runs of nights that only add bars after a symbol's newest one: ``symbol``, and the nights ``start`` and ``through``.
+
+    A night that revises a close, or brings an older bar, starts a new run.
+    """
+    nights = closes.select("symbol", "date", F.greatest("since", F.lit(first)).alias("night")).where(F.col("night") <= last)
+    nights = nights.groupBy("symbol", "night").agg(F.min("date").alias("oldest"), F.max("date").alias("newest"))
+    by_night = Window.partitionBy("symbol").orderBy("night")
+    newest_before = F.max("newest").over(by_night.rowsBetween(Window.unboundedPreceding, -1))
+    nights = nights.withColumn("adds", F.coalesce(F.col("oldest") > newest_before, F.lit(False)))
+    start = F.last(F.when(~F.col("adds"), F.col("night")), ignorenulls=True).over(by_night)
+    return nights.withColumn("start", start).groupBy("symbol", "start").agg(F.max("night").alias("through"))
+
+
 def nightly_values(closes: DataFrame, first: dt.date, last: dt.date, mark_filled: bool = False) -> DataFrame:
-    """Indicators of every symbol on ``first``, and on each later night up to ``last`` that changes its closes."""
-    since = F.greatest("since", F.lit(first))
-    nights = closes.select("symbol", since.alias("night")).where(F.col("night") <= last).distinct()
-    held = (F.coalesce("since", F.lit(first)) <= F.col("night")) & (F.col("until").isNull() | (F.col("until") > F.col("night")))
-    series = closes.join(nights, "symbol").where(held)
-    staged = series.select(F.struct("symbol", "night").alias("symbol"), "date", F.col("close").cast("double").alias("close_price"))
-    panel = indicator_panel(staged, mark_filled=mark_filled)
-    return panel.select("symbol.symbol", "symbol.night", *[c for c in panel.columns if c != "symbol"])
+    """Indicators of every bar on ``first``, and on each later night up to ``last`` that may change them.
+
+    On nights without a row, a bar has the values of its night before.
+    """
+    night = F.greatest("since", F.lit(first))
+    held = (night <= F.col("through")) & (F.col("until").isNull() | (F.col("until") > F.col("through")))
+    series = closes.join(shared_series(closes, first, last), "symbol").where(held)
+    staged = series.select(
+        F.struct("symbol", "start").alias("symbol"), "date", F.col("close").cast("double").alias("close_price"),
+        F.greatest(night, "start").alias("night"),
+    )
+    panel = indicator_panel(staged, fill="forward", extra=("night",), mark_filled=True)
+    # The newest bar of a night has the latest values, with which that night fills all gaps.
+    latest = panel.groupBy("symbol", "night").agg(F.max_by(F.struct(*FILLED_COLUMNS), "date").alias("latest"))
+    gaps = panel.where(F.size("filled") > 0).withColumnRenamed("night", "came").join(latest, "symbol").where("night >= came")
+    fills = {c: F.when(F.array_contains("filled", c), F.col(f"latest.{c}")).otherwise(F.col(c)) for c in FILLED_COLUMNS}
+    found = panel.where(F.size("filled") == 0).unionByName(gaps.withColumns(fills).drop("came", "latest"))
+    return found.select("symbol.symbol", "night", *PANEL_COLUMNS[1:], *(["filled"] if mark_filled else []))
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -90,13 +116,16 @@ def symbol_drift(closes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
                 F.max(F.when(changed, F.abs(new - old))).alias("max_change"),
             )
         )
-    found = pairs.groupBy("night", "symbol").agg(F.count("*").alias("rows_before"), F.array(*measures).alias("columns"))
-    found = found.select(F.col("night").alias("run_date"), "symbol", "rows_before", F.inline("columns")).where("rows_changed > 0")
-    revised = closes.where("revised").groupBy(F.col("since").alias("run_date"), "symbol")
-    revised = revised.agg(F.count("*").alias("closes_revised"), F.min("date").alias("first_revised"))
-    return found.join(revised, ["run_date", "symbol"], "left").select(
+    found = pairs.groupBy("night", "symbol").agg(F.array(*measures).alias("columns"))
+    found = found.select(F.col("night").alias("run_date"), "symbol", F.inline("columns")).where("rows_changed > 0")
+    bars = closes.groupBy(F.greatest("since", F.lit(first - dt.timedelta(days=1))).alias("run_date"), "symbol").agg(
+        F.count_if(~F.col("revised")).alias("came"), F.count_if("revised").alias("closes_revised"),
+        F.min(F.when(F.col("revised"), F.col("date"))).alias("first_revised"),
+    )
+    earlier = Window.partitionBy("symbol").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    return found.join(bars.withColumn("rows_before", F.sum("came").over(earlier)), ["run_date", "symbol"]).select(
         "run_date", "symbol", "table_name", "column_name", "rows_before", "rows_changed", "rows_refilled", "max_change",
-        F.coalesce("closes_revised", F.lit(0)).alias("closes_revised"), "first_revised",
+        "closes_revised", "first_revised",
     )
 
 

@@ -92,6 +92,23 @@ def test_drift_matches_rebuilds(spark, nights):
     same({(r.run_date, r.symbol, r.column_name): (r.table_name, *r[4:]) for r in report}, by_symbol)
 
 
+def test_bars_unchanged_by_a_night_are_not_computed_again(spark):
+    first = dt.date(2026, 10, 1)
+    day = lambda n: first + dt.timedelta(days=n)
+    # Five bars from the start, then one a night; on night 20 the close of bar 12 is revised.
+    rows = [("A", day(n - 10), 100 - n % 3, day(n) if n >= 5 else None, day(20) if n == 12 else None, False) for n in range(30)]
+    rows.append(("A", day(2), 50, day(20), None, True))
+    closes = spark.createDataFrame(rows, "symbol string, date date, close int, since date, until date, revised boolean")
+    series = {(r.start, r.through) for r in C.shared_series(closes, first, day(40)).collect()}
+    assert series == {(first, day(19)), (day(20), day(29))}
+    nights = {}
+    for r in C.nightly_values(closes, first, day(40)).collect():
+        nights.setdefault(r.date, []).append(r.night)
+    for n in range(1, 30):  # the first bar has gaps, which every night fills anew
+        assert sorted(nights[day(n - 10)]) == ([first] if n < 5 else [day(n)]) + ([day(20)] if n < 20 else []), n
+    assert sorted(nights[day(-10)]) == [first, *map(day, range(5, 30))]
+
+
 def literal_history(found):
     """Each night compared with the open versions."""
     versions = []
