@@ -110,8 +110,8 @@ FAMILIES = [UNKNOWN, *NOTICES]
 FRAMES = ["{}", "Note. {}", "{} See the file for details.", "Copyright 2021 the authors. {}", "The text of this page: {}", "{} All other rights reserved."]
 
 FEATURES = 1 << 13
-#: About so many texts of the corpus show what ordinary paragraphs look like: half to train on, half for the threshold.
-SAMPLE_TEXTS = 1_000
+#: All ordinary paragraphs of a corpus weigh at most as much as so many examples, so that they do not drown the notices.
+ORDINARY_WEIGHT = 5_000
 FALSE_NOTICES = 0.001
 MIN_OVERLAP = 0.6
 #: Most words of a run of lines; the longest notices have fewer.
@@ -143,42 +143,39 @@ class LicenseModel:
 
 
 def train_license_model(spark: SparkSession, corpus: DataFrame) -> LicenseModel:
-    """Train on the notices and on a sample of about ``SAMPLE_TEXTS`` texts of ``corpus``, then set the threshold.
+    """Train on the notices and on all ordinary paragraphs of ``corpus``, then set the threshold.
 
-    Sampled paragraphs with few words of any notice are ordinary ones. Half of
-    them are examples of the unknown class; of the other half, all but one in a
-    thousand stay below the threshold.
+    Ordinary paragraphs have a telling word, without which nothing is taken for
+    a notice, but few words of any notice. They are examples of the unknown
+    class, and all but one in a thousand of them stay below the threshold.
     """
-    share = min(1.0, SAMPLE_TEXTS / max(corpus.count(), 1))
-    sample = paragraphs_of(corpus.select("text").sample(share, seed=1))
     every_notice = F.array(*(_notice(text) for texts in NOTICES.values() for text in texts))
-    ordinary = stored(sample.select("words").where(overlap_with(every_notice) < MIN_OVERLAP / 2), "paragraphs")
-    half = F.pmod(F.xxhash64("words"), F.lit(2))
+    lines = corpus.select(F.explode(F.split("text", "\n", -1)).alias("line")).where(has_telling_word("line"))
+    # words that notices have, bound to a variable, so that each line is cut into words once
+    known = F.array(F.array_intersect(F.array_distinct(F.flatten(every_notice)), "words"))
+    is_ordinary = F.exists(known, lambda words: overlap_with(every_notice, words) < MIN_OVERLAP / 2)
+    ordinary = lines.select(words_of(F.col("line")).alias("words")).where(is_ordinary)
+    ordinary = stored(ordinary, "paragraphs")
+    weight = min(1.0, ORDINARY_WEIGHT / max(ordinary.count(), 1))
     rows = [(frame.format(text), float(FAMILIES.index(f))) for f, texts in NOTICES.items() for text in texts for frame in FRAMES]
     rows += [(text, 0.0) for text in OTHERS for _ in FRAMES]
-    notices = spark.createDataFrame(rows, "text string, label double").select("label", words_of(F.col("text")).alias("words"))
-    training = notices.union(ordinary.where(half == 0).select(F.lit(0.0), "words"))
-    classifier = LogisticRegression(maxIter=30, regParam=0.0005, family="multinomial").fit(_features(training))
+    notices = spark.createDataFrame(rows, "text string, label double").select("label", F.lit(1.0).alias("weight"), words_of(F.col("text")).alias("words"))
+    training = notices.union(ordinary.select(F.lit(0.0), F.lit(weight), "words"))
+    classifier = LogisticRegression(maxIter=30, regParam=0.0005, family="multinomial", weightCol="weight").fit(_features(training))
     model = LicenseModel(classifier, 0.5)
     false_notice = F.when(F.col("family") != UNKNOWN, F.col("probability")).otherwise(0.0)
-    highest = model.predict(ordinary.where(half == 1)).agg(F.percentile_approx(false_notice, 1 - FALSE_NOTICES, 100_000)).first()[0]
+    highest = model.predict(ordinary).agg(F.percentile_approx(false_notice, 1 - FALSE_NOTICES, 100_000)).first()[0]
     model.threshold = max(model.threshold, highest or 0.0)
     return model
 
 
-def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """One row for each line that holds a letter or digit: ``row``, ``paragraph`` (from 0) and ``words``."""
-    lines = docs.select(F.struct("*").alias("row"), F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "line"))
-    return lines.select("row", "paragraph", words_of(F.col("line")).alias("words")).where(F.size("words") > 0)
-
-
 def _notice(text: str) -> Column:
     return F.array_distinct(words_of(F.lit(text)))
 
 
-def overlap_with(notices: Column) -> Column:
+def overlap_with(notices: Column, words: Column | str = "words") -> Column:
     """Largest share of the words of one of the notices that a paragraph has."""
-    share = lambda notice: F.size(F.array_intersect(notice, "words")) / F.size(notice)
+    share = lambda notice: F.size(F.array_intersect(notice, words)) / F.size(notice)
     return F.coalesce(F.array_max(F.transform(notices, share)), F.lit(0.0))
 
 
@@ -200,6 +197,10 @@ def telling_words() -> list[str]:
     return sorted(found)
 
 
+def has_telling_word(text: str) -> Column:
+    return F.lower(text).rlike(f"(?<![a-z])(?:{'|'.join(telling_words())})(?![a-z])")
+
+
 def _runs_from(lines: Column, start: Column) -> Column:
     """The words of a line, of it and the next, and so on up to a line without words or ``RUN_WORDS`` words."""
     first = F.element_at(lines, start + 1)
@@ -218,7 +219,7 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
     """Lines and runs of lines with a telling word: ``text_id``, ``row``, ``paragraph``, ``n_lines`` and ``words``."""
     telling = F.array(*map(F.lit, telling_words()))
     # most texts have no telling word, and need not be cut into lines
-    docs = docs.where(F.lower("text").rlike(f"(?<![a-z])(?:{'|'.join(telling_words())})(?![a-z])"))
+    docs = docs.where(has_telling_word("text"))
 
     def runs_of(lines: Column) -> Column:
         def at(_: Column, start: Column) -> Column:
