Ingest: compute the per-day aggregate once for failed runs and winners

Symptom: incremental_indicator_refresh parsed response bodies more than once and sorted and shuffled the parsed entries again for every result that needs the failed runs or the winning bars.
Evidence: on three executors over 0.06 GB, two stages parsed bodies at the same time (27,530 and 13,768 responses), and several later stages each shuffled some 1.45 million entries to the same aggregate by run day, symbol and date.
Fix: keep that aggregate for the length of a load and fill it in a job of its own before other plans read it. The indicator refresh and all ingests use it; results are unchanged, also for null symbols, null bodies and copies of a response.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2037 -> 1342 s, shuffle 2.89 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.46 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 8906 -> 4429 s, shuffle 23.05 -> 10.33 GB, spill 3.00 -> 0.00 GB, read 47.84 -> 33.82 GB, longest task 78 -> 53 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1709 -> 1209 s, shuffle 2.46 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 4.98 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -35,6 +35,7 @@ class IngestFrames:
     records: DataFrame
     lookback: DataFrame
     coerced: DataFrame
+    daily: DataFrame
     failed: DataFrame
     offending: DataFrame
     winners: DataFrame
@@ -66,7 +67,26 @@ def ingest_frames(
     failed = ing.failed_days(daily)
     offending = ing.offending_values(lookback, price_scale).dropDuplicates(["payload_id", "pos", "field"])
     winners = ing.winners_from_daily(daily)
-    return IngestFrames(entries, responses, rejects, records, lookback, coerced, failed, offending, winners)
+    return IngestFrames(entries, responses, rejects, records, lookback, coerced, daily, failed, offending, winners)
+
+
+def shared_frames(payloads: DataFrame, days: int = 90, price_scale: int = 0, keep_older: bool = False) -> IngestFrames:
+    """``ingest_frames`` for several results of one load, with the steps they share computed once.
+
+    The failed runs and the winners both read the per-day aggregate, each more
+    than once. It is filled by a job of its own: a plan that reads a persisted
+    frame in several places before it is filled computes it in each of them.
+    """
+    frames = ingest_frames(payloads, days, price_scale, persist=True, keep_older=keep_older)
+    frames.daily.persist(StorageLevel.MEMORY_AND_DISK).count()
+    frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
+    return frames
+
+
+def release(frames: IngestFrames) -> None:
+    """Give up what ``shared_frames`` keeps."""
+    for frame in (frames.winners, frames.daily, frames.entries):
+        frame.unpersist()
 
 
 def fetched_through(payloads: DataFrame, run_date: dt.date) -> DataFrame:
@@ -114,14 +134,14 @@ def run_ingest(
 
     Rejected responses and the offending values of failed runs are added to
     tables of their own beside it, also when there is nothing to write to the
-    bar table. ``frames`` may carry an already built plan of the same payloads,
-    so that callers can read further results from it; it is unpersisted at the
-    end either way. With ``strict`` a value that cannot be stored refuses the
+    bar table. ``frames`` may carry the ``shared_frames`` of the same payloads,
+    so that callers can read further results from them; they are released at
+    the end either way. With ``strict`` a value that cannot be stored refuses the
     whole batch with an error instead of dropping its run, and nothing is written.
     """
     spark = payloads.sparkSession
     if frames is None:
-        frames = ingest_frames(payloads, days, price_scale, persist=True)
+        frames = shared_frames(payloads, days, price_scale)
     # The winners feed the emptiness guard and the upsert.
     frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_dir, failed_dir = f"{table_dir}_rejects", f"{table_dir}_failed_runs"
@@ -133,8 +153,7 @@ def run_ingest(
         wrote = load_batch(frames.winners, table_dir, start, offending if strict else None, price_scale)
         return IngestOutcome(table_dir, wrote, quarantine_dir, failed_dir)
     finally:
-        frames.winners.unpersist()
-        frames.entries.unpersist()
+        release(frames)
 
 
 # Runners over a data folder ------------------------------------------------

@@ -21,7 +21,7 @@ from barsmith.operators import indicators as ind
 from barsmith.operators import quality as qa
 from barsmith.operators.staging import stage_bars
 from barsmith.operators.upsert import changed_keys
-from barsmith.plans.daily_ingest import ingest_frames, run_ingest
+from barsmith.plans.daily_ingest import run_ingest, shared_frames
 from barsmith.plans.indicator_reports import (
     BOLLINGER_BANDS_SQL,
     MOVING_AVERAGES_SQL,
@@ -282,7 +282,7 @@ def run_incremental_indicator_refresh(spark: SparkSession, data_dir: str) -> Dat
     before = load(spark, data_dir, "market_data")
     build_indicator_tables(before, wh)
     payloads = load(spark, data_dir, "quote_payloads")
-    frames = ingest_frames(payloads, persist=True)
+    frames = shared_frames(payloads)
     changed = changed_keys(before, frames.winners).select("symbol").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         changed.count()

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from barsmith.plans.audits import vendor_revisions
-from barsmith.plans.daily_ingest import ingest_frames, run_ingest
+from barsmith.plans.daily_ingest import ingest_frames, release, run_ingest, shared_frames
 from barsmith.schemas import QUOTE_PAYLOADS
 from barsmith.sources.tables import read_table, write_table
 
@@ -158,6 +158,37 @@ def test_an_older_fetch_that_lands_late_changes_nothing(spark, scratch):
     assert [r["payload_id"] for r in read_table(spark, outcome.quarantine_dir).collect()] == [4]
 
 
+def stored_parts(frame):
+    """Columns of every persisted frame that a new query over ``frame`` reads."""
+    leaves = frame.where("true")._jdf.queryExecution().withCachedData().collectLeaves()
+    parts = [leaves.apply(i) for i in range(leaves.size())]
+    return [p.output().mkString(" ") if p.nodeName().startswith("InMemoryRelation") else None for p in parts]
+
+
+def test_failed_runs_and_winners_come_from_one_stored_aggregate(spark):
+    later = FETCH + dt.timedelta(days=1)
+    rows = [(pid, sym, FETCH, FETCH, status, text) for pid, sym, status, text in CASES]
+    rows += [
+        rows[-1],  # a copy of a response
+        (11, "ABC", later, later, 200, body([("2024-11-13", entry("abc"))])),
+        (12, "EDGE", later, later, 200, body([("2024-11-13", entry())])),
+        (13, None, FETCH, FETCH, 200, body([("2024-11-13", entry())])),
+        (14, "NULL", FETCH, FETCH, 200, None),
+    ]
+    payloads = spark.createDataFrame(rows, QUOTE_PAYLOADS)
+    plain, shared = ingest_frames(payloads), shared_frames(payloads)
+    try:
+        assert all("any_bad" in (part or "") for part in stored_parts(shared.failed))
+        assert ["mark" in (part or "") for part in stored_parts(shared.winners)] == [True]
+        assert [r["run_date"] for r in shared.failed.collect()] == [later.date()]
+        got = {(r["symbol"], r["date"]): r for r in shared.winners.collect()}
+    finally:
+        release(shared)
+    assert stored_parts(shared.failed) == [None]
+    assert got == {(r["symbol"], r["date"]): r for r in plain.winners.collect()}
+    assert (None, dt.date(2024, 11, 13)) in got and ("EDGE", dt.date(2024, 11, 13)) not in got
+
+
 def test_versions_go_on_after_six_digits(spark, scratch):
     for n in (999_998, 999_999):
         spark.range(n, n + 1).write.parquet(f"{scratch}/table/v{n:06d}")
