@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,6 +59,18 @@ def _marked(bars: DataFrame) -> DataFrame:
     return bars.select(*KEYS, *BAR_FIELDS, mark.cast(MARK).alias("mark"), _month())
 
 
+def _counts() -> list[Column]:
+    """What a merge does, over the rows of its working copy; ``months`` are those to overwrite."""
+    change = F.col("change")
+    return [
+        F.count_if(change == "insert").alias("inserted"),
+        F.count_if(change == "update").alias("changed"),
+        F.count_if(change.isin("unchanged", "confirmed")).alias("unchanged"),
+        # A confirmed bar keeps its values but now comes from a later fetch.
+        F.collect_set(F.when(change != "unchanged", F.col("month"))).alias("months"),
+    ]
+
+
 def create_bars(bars: DataFrame, table_dir: str) -> None:
     """Write a whole bar table. ``mark`` says which fetch a bar came from, if known."""
     write_table(_by_month(_marked(bars)), table_dir, ["month"])
@@ -80,9 +92,12 @@ def merge_bars(winners: DataFrame, table_dir: str, number: int | None = None, mo
     finish_merge(spark, table_dir)
     changes_dir = f"{table_dir}_changes"
     path = f"{changes_dir}/v{number:06d}" if number else None
-    if not path or not path_exists(spark, f"{path}/_SUCCESS"):
-        path = write_table(_merged(winners, table_dir, months), changes_dir, ["month"], number)
-    return _apply(spark, path, table_dir, winners.schema)
+    if path and path_exists(spark, f"{path}/_SUCCESS"):
+        return _apply(spark, path, table_dir, winners.schema)
+    counts = Observation()  # counted while the working copy is written, which saves a scan of it
+    merged = _merged(winners, table_dir, months).observe(counts, *_counts())
+    path = write_table(merged, changes_dir, ["month"], number)
+    return _apply(spark, path, table_dir, winners.schema, Row(**counts.get))
 
 
 def _merged(winners: DataFrame, table_dir: str, months: list[dt.date] | None) -> DataFrame:
@@ -108,24 +123,22 @@ def _merged(winners: DataFrame, table_dir: str, months: list[dt.date] | None) ->
     return both.select(*keys, change.alias("change"), bar.alias("bar")).select("month", "change", *KEYS, "bar.*")
 
 
-def _apply(spark: SparkSession, path: str, table_dir: str, schema: StructType | None = None) -> Merge:
+def _apply(spark: SparkSession, path: str, table_dir: str, schema: StructType | None = None, counts: Row | None = None) -> Merge:
     """Overwrite the months in which a merge changed something.
 
     ``schema`` is that of the table; if unknown, it is looked up in its files.
+    So are the ``counts`` in the working copy.
     """
     schema = schema or read_table(spark, table_dir).schema
     merged = spark.read.schema(StructType([*schema, StructField("change", StringType())])).parquet(path)
-    counts = merged.where("change is not null").groupBy("month", "change").count().collect()
+    counts = counts or merged.agg(*_counts()).first()
     if not path_exists(spark, f"{path}/_APPLIED"):
-        # A confirmed bar keeps its values but now comes from a later fetch.
-        months = sorted({r.month for r in counts if r.change != "unchanged"})
-        if months:
-            touched = _by_month(merged.where(F.col("month").isin(months)))
+        if counts.months:
+            touched = _by_month(merged.where(F.col("month").isin(counts.months)))
             writer = touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
             writer.parquet(current_path(spark, table_dir))
         create_marker(spark, f"{path}/_APPLIED")
-    total = lambda *kinds: sum(r["count"] for r in counts if r.change in kinds)
-    return Merge(path, total("insert"), total("update"), total("unchanged", "confirmed"))
+    return Merge(path, counts.inserted, counts.changed, counts.unchanged)
 
 
 def finish_merge(spark: SparkSession, table_dir: str) -> None:

@@ -17,7 +17,7 @@ FETCH = dt.datetime(2024, 3, 5, 2, 0)
 
 
 def bar(symbol, month, day, close, fetched=None):
-    price = Decimal(close)
+    price = None if close is None else Decimal(close)
     mark = None if fetched is None else (FETCH + dt.timedelta(days=fetched), 1, 0)
     return symbol, dt.date(2024, month, day), price, price, price, price, 5, mark
 
@@ -80,6 +80,21 @@ def test_a_load_that_stopped_between_two_months_is_finished(spark, table, monkey
     assert (repeated.inserted, repeated.changed) == (0, 2)
 
 
+def test_a_load_reads_its_working_copy_only_to_overwrite_months(spark, table, monkeypatch):
+    rows = [bar(None, 2, 2, 7), bar("A", 2, 2, None), bar("A", 3, 4, 4)]
+    with monkeypatch.context() as m:
+        # Counting over the working copy is left to loads that stopped.
+        for method in ("groupBy", "agg"):
+            m.setattr(type(spark.range(1)), method, None)
+        done = merge_bars(frame(spark, *rows), table, number=20240305)
+        nothing = merge_bars(frame(spark), table)
+    assert (done.inserted, done.changed, done.unchanged) == (1, 1, 1)
+    assert (nothing.inserted, nothing.changed, nothing.unchanged) == (0, 0, 0)
+    assert merge_bars(frame(spark, *rows), table, number=20240305) == done
+    stored = {(r.symbol, r.date.month): r.close for r in read_bars(spark, table).where("symbol is null or symbol = 'A'").collect()}
+    assert stored == {("A", 1): 1, ("A", 2): None, ("A", 3): 4, (None, 2): 7}
+
+
 def test_a_confirmed_bar_is_not_replaced_by_an_older_fetch(spark, scratch):
     table = f"{scratch}/bars"
     for close, fetched in ((5, 1), (5, 4), (6, 2)):
