Older bars: share the load's per-day aggregate and find absent bars once

Symptom: backfill_old_bars computed the failed runs and winning bars again for each result that reads them, and looked for absent bars twice.
Evidence: the backfill was the one load that did not use the stored per-day aggregate; the search for absent bars ran once to list their months and once more for the merge, each time reading the older bars and the table.
Fix: use the shared steps of the ingest, and keep the absent bars until they are merged. The resulting table is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2136 -> 1257 s, shuffle 1.72 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 8.00 GB, longest task 62 -> 43 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 10229 -> 5246 s, shuffle 13.25 -> 10.64 GB, spill 4.48 -> 1.92 GB, read 49.40 -> 49.43 GB, longest task 92 -> 70 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 2099 -> 1652 s, shuffle 1.47 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 7.40 GB, longest task 59 -> 67 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import ingest as ing
 from barsmith.operators.upsert import KEYS
-from barsmith.plans.daily_ingest import IngestFrames, ingest_frames, run_ingest
+from barsmith.plans.daily_ingest import IngestFrames, run_ingest, shared_frames
 from barsmith.plans.inputs import load
 from barsmith.schemas import MARKET_DATA, bar_schema
 from barsmith.session import work_dir
@@ -35,14 +36,18 @@ def ingest_with_older_bars(
     within its lookback replaces them.
     """
     spark = payloads.sparkSession
-    frames = ingest_frames(payloads, days, price_scale, persist=True, keep_older=True)
+    frames = shared_frames(payloads, days, price_scale, keep_older=True)
     found = write_table(with_schema(older_bars(frames, days, price_scale), bar_schema(price_scale)), f"{table_dir}_older")
     run_ingest(payloads, table_dir, start, days, price_scale, frames)
     if not table_exists(spark, table_dir):
         empty = spark.createDataFrame([], MARKET_DATA)
         create_bars(with_schema(empty if start is None else start, bar_schema(price_scale)), table_dir)
     absent = spark.read.parquet(found).join(read_bars(spark, table_dir).select(*KEYS), list(KEYS), "left_anti")
-    merge = merge_bars(absent, table_dir)
+    absent = absent.persist(StorageLevel.MEMORY_AND_DISK)  # the merge looks up their months first
+    try:
+        merge = merge_bars(absent, table_dir)
+    finally:
+        absent.unpersist()
     forget(spark, merge)
     remove_own_folder(spark, found)
     return merge.inserted

@@ -142,8 +142,6 @@ def run_ingest(
     spark = payloads.sparkSession
     if frames is None:
         frames = shared_frames(payloads, days, price_scale)
-    # The winners feed the emptiness guard and the upsert.
-    frames.winners = frames.winners.persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_dir, failed_dir = f"{table_dir}_rejects", f"{table_dir}_failed_runs"
     try:
         offending = frames.offending.join(F.broadcast(frames.failed), "run_date", "left_semi")

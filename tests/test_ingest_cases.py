@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from barsmith.plans import backfill
 from barsmith.plans.audits import vendor_revisions
 from barsmith.plans.daily_ingest import ingest_frames, release, run_ingest, shared_frames
 from barsmith.schemas import QUOTE_PAYLOADS
@@ -189,6 +190,25 @@ def test_failed_runs_and_winners_come_from_one_stored_aggregate(spark):
     assert (None, dt.date(2024, 11, 13)) in got and ("EDGE", dt.date(2024, 11, 13)) not in got
 
 
+def test_older_bars_and_the_ingest_share_their_steps(spark, scratch, monkeypatch):
+    old, recent = "2024-05-02", "2024-11-13"
+    later = FETCH + dt.timedelta(days=1)
+    rows = [
+        (1, "A", FETCH, FETCH, 200, body([(recent, entry()), (old, entry("5.0000")), (old, entry("6.0000"))])),
+        (1, "A", FETCH, FETCH, 200, body([(recent, entry()), (old, entry("5.0000")), (old, entry("6.0000"))])),
+        (2, None, FETCH, FETCH, 200, body([(old, entry("7.0000"))])),
+        (3, "B", later, later, 200, body([(recent, entry("abc")), (old, entry("8.0000"))])),
+        (4, "C", FETCH, FETCH, 200, None),
+    ]
+    read, older, merge = [], backfill.older_bars, backfill.merge_bars
+    monkeypatch.setattr(backfill, "older_bars", lambda frames, *args: read.append(stored_parts(frames.failed)) or older(frames, *args))
+    monkeypatch.setattr(backfill, "merge_bars", lambda bars, *args: read.append(bars.is_cached) or merge(bars, *args))
+    added = backfill.ingest_with_older_bars(spark.createDataFrame(rows, QUOTE_PAYLOADS), f"{scratch}/bars")
+    assert "any_bad" in read[0][0] and read[1]
+    found = {(r["symbol"], str(r["date"])): int(r["close"]) for r in backfill.read_bars(spark, f"{scratch}/bars").collect()}
+    assert added == 2 and found == {("A", recent): 10, ("A", old): 6, (None, old): 7}
+
+
 def test_versions_go_on_after_six_digits(spark, scratch):
     for n in (999_998, 999_999):
         spark.range(n, n + 1).write.parquet(f"{scratch}/table/v{n:06d}")
